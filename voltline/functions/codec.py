@@ -29,6 +29,17 @@ BAD_NUMBER = "bad_number"
 ALERT_PREFIX = "Low voltage detected for sensor "
 
 
+def bind_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add column ``name`` = ``expr``, evaluated exactly once per row.
+
+    The optimizer substitutes a column's definition into every filter and
+    projection that uses it, so a parse referenced by several fields would run
+    several times per row. A one-element ``explode`` is a generator, which
+    definitions are not substituted through.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def _lenient_number(text: Column) -> Column:
     """Absent or null -> 0.0; number or numeric text -> double; anything else -> null."""
     return (F.when(text.isNull(), F.lit(0.0))
@@ -55,7 +66,7 @@ def decode_readings(topic: DataFrame) -> DataFrame:
     number, NaN or Infinity; absent or null numbers become 0.0.
     """
     parsed = F.from_json("value", READING_JSON, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    df = topic.withColumn("_j", parsed)
+    df = bind_once(topic, "_j", parsed)
     temperature = _lenient_number(F.col("_j.temperature"))
     voltage = _lenient_number(F.col("_j.voltage"))
     reason = (F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
@@ -127,7 +138,7 @@ def decode_averages(topic: DataFrame, nan_as_text: bool = False) -> DataFrame:
     With ``nan_as_text`` an average written as the text "NaN" or "Infinity"
     (how JSON encoders write those doubles) is accepted too.
     """
-    df = topic.withColumn("_v", F.try_parse_json("value"))
+    df = bind_once(topic, "_v", F.try_parse_json("value"))
 
     def field_type(name: str) -> Column:
         return F.coalesce(F.schema_of_variant(F.variant_get("_v", f"$.{name}", "variant")), F.lit(""))
@@ -147,3 +158,21 @@ def decode_averages(topic: DataFrame, nan_as_text: bool = False) -> DataFrame:
               .withColumn("window_end_ms", F.when(good, F.try_variant_get("_v", "$.end", "bigint")))
               .withColumn("good", good & F.col("window_start_ms").isNotNull() & F.col("window_end_ms").isNotNull())
               .drop("_v"))
+
+
+AVERAGE_RECORD = "average DOUBLE, start BIGINT, `end` BIGINT"
+
+
+def decode_average_records(topic: DataFrame) -> DataFrame:
+    """Decode averages that this library encoded itself (``average_record``).
+
+    A typed parse for uniformly encoded values: the fields are numbers, and
+    NaN or Infinity averages arrive as the quoted text JSON encoders write.
+    Dirty topics go through ``decode_averages`` instead.
+    """
+    parsed = F.from_json("value", AVERAGE_RECORD)
+    return (bind_once(topic, "_a", parsed)
+            .withColumn("average", F.col("_a.average"))
+            .withColumn("window_start_ms", F.col("_a.start"))
+            .withColumn("window_end_ms", F.col("_a.end"))
+            .drop("_a"))

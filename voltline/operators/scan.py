@@ -11,21 +11,48 @@ the order is cut into buckets (a coarse prefix of the order, e.g. offset div
    table of bucket totals per group, joined back as the carry-in of each bucket.
 
 Sum, count and max (also of structs, which gives "last row by order") combine
-this way. The bucket-totals table has one row per (group, bucket), so it grows
+this way. The input is hash-partitioned on (group, bucket) once and written to
+the shared checkpoint folder, so the running window and the bucket totals read
+the same materialized partitions: the source is scanned once and neither step
+shuffles again. The bucket-totals table has one row per (group, bucket), so it grows
 with the data divided by the bucket size; adaptive execution broadcasts it when
 its measured size allows and shuffles it otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltline.config import checkpoint_root
+
 _COMBINE = {"sum": F.sum, "max": F.max}
 
 
+def checkpoint_partitioned(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder, keeping its hash partitioning.
+
+    A plan checkpointed under adaptive execution loses its partitioning, which
+    would cost one more shuffle right after; the checkpoint job itself runs
+    without it (its input is an explicit repartition on bounded buckets, so
+    there is no skew or coalescing for it to handle), then the setting returns.
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once (a checkpoint alone computes it twice: once to count, once to write).
+    """
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint()
+    finally:
+        held.unpersist()
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+
+
 def bucketed_running(
     df: DataFrame,
     by: Sequence[str],
@@ -33,6 +60,8 @@ def bucketed_running(
     order: Sequence[str | Column],
     aggregates: dict[str, tuple[str, Column]],
     include_current: bool = True,
+    materialize: bool = True,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add running aggregates per ``by`` over rows ordered by ``buckets`` then ``order``.
 
@@ -40,8 +69,24 @@ def bucketed_running(
     prefix of it). ``aggregates`` maps an output name to ``('sum'|'max', column)``.
     With ``include_current=False`` the current row is left out (a "previous" scan).
     A sum over no rows is 0 and a max over no rows is null.
+
+    With ``materialize`` the input is partitioned on (group, bucket),
+    ``prepare`` is applied inside those partitions (e.g. removing copies), and
+    the result is checkpointed before the scan. Without it the caller's plan is
+    used as is (for inputs that are cheap to recompute).
     """
     by, buckets = list(by), list(buckets)
+    if materialize:
+        spark = df.sparkSession
+        checkpoint_root(spark)
+        # An explicit count keeps the hash partitioning through the checkpoint
+        # (adaptive execution leaves such a repartition uncoalesced).
+        df = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *by, *buckets)
+        if prepare is not None:
+            df = prepare(df)
+        df = checkpoint_partitioned(df)
+    elif prepare is not None:
+        df = prepare(df)
     upper = Window.currentRow if include_current else -1
     inside = Window.partitionBy(*by, *buckets).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     for name, (kind, col) in aggregates.items():

@@ -21,8 +21,9 @@ from voltline.sources.topics import distinct_records
 
 WINDOW_SECONDS = 300
 ADVANCE_SECONDS = 60
-# Offsets per scan bucket: about a task's worth of narrow reading rows.
-OFFSETS_PER_BUCKET = 1 << 20
+# Offsets per scan bucket. Buckets only need to outnumber the tasks; the table
+# of bucket totals has (records / OFFSETS_PER_BUCKET) rows.
+OFFSETS_PER_BUCKET = 1 << 16
 
 WINDOW_KEY = ["window_start_ms", "window_end_ms"]
 
@@ -47,10 +48,9 @@ def with_stream_time(readings: DataFrame, offsets_per_bucket: int = OFFSETS_PER_
     per bucket with the earlier buckets' maxima carried in.
     """
     bucket = F.expr(f"seq div {int(offsets_per_bucket)}")
-    df = readings.withColumn("_obucket", bucket).repartition("part_id", "_obucket")
-    df = distinct_records(df, "_obucket")
-    df = bucketed_running(df, by=["part_id"], buckets=["_obucket"], order=["seq"],
-                          aggregates={"stream_time": ("max", F.col("ts"))})
+    df = bucketed_running(readings.withColumn("_obucket", bucket), by=["part_id"], buckets=["_obucket"],
+                          order=["seq"], aggregates={"stream_time": ("max", F.col("ts"))},
+                          prepare=lambda d: distinct_records(d, "_obucket"))
     return df.drop("_obucket")
 
 
@@ -102,7 +102,7 @@ def average_revisions(readings: DataFrame, size_s: int = WINDOW_SECONDS, advance
     rows = rows.withColumn("_obucket", F.expr(f"seq div {int(offsets_per_bucket)}"))
     rows = bucketed_running(
         rows, by=["key", "window_start_ms"], buckets=["part_id", "_obucket"], order=["seq"],
-        aggregates={"_sum": ("sum", F.col("temperature")), "_count": ("sum", F.lit(1))})
+        aggregates={"_sum": ("sum", F.col("temperature")), "_count": ("sum", F.lit(1))}, materialize=False)
     return rows.select("part_id", "seq", "key", "window_start_ms", "window_end_ms",
                        (F.col("_sum") / F.col("_count")).alias("average"))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.functions.codec import decode_averages, format_average
+from voltline.functions.codec import decode_average_records, format_average
 from voltline.operators import windows as W
 from voltline.plans.common import materialize, new_run, readings, readings_with_copies, write_lines
 
@@ -37,7 +37,7 @@ def hopping_average(spark: SparkSession, tables_dir: str, size_s: int = W.WINDOW
         "part_id", "seq", "key",
         W.average_record(F.col("average"), F.col("window_start_ms"), F.col("window_end_ms")).alias("value"))
     written = materialize(topic, f"{run}/average-temps")
-    decoded = decode_averages(written, nan_as_text=True).filter("good")
+    decoded = decode_average_records(written)
     write_lines(decoded.select(F.format_string(
         "Received average %s for id %s on average-temps",
         format_average(F.col("average"), F.col("window_start_ms"), F.col("window_end_ms")),

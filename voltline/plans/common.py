@@ -33,9 +33,23 @@ def submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(SUBMISSIONS).parquet(table_path(tables_dir, "sensor_submissions"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-partition by record id when the scan yields fewer splits than cores.
+
+    A large topic arrives in many splits and is decoded where it is read. A
+    small one (a single Parquet row group is one split) would be decoded by
+    one task; spreading it by (part_id, seq) first also gives the partitioning
+    that removing copies needs, so that step then shuffles nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, "part_id", "seq")
+    return df
+
+
 def decoded_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of the readings topic, decoded, with ``reason`` set on bad ones. Copies kept."""
-    return decode_readings(topic(spark, tables_dir, "sensor_topic"))
+    return decode_readings(spread(topic(spark, tables_dir, "sensor_topic")))
 
 
 def readings_with_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
