@@ -36,9 +36,8 @@ def readings(spark, rows):
 def test_allowed_as_of_reading_follows_the_changes(spark):
     log = changes(spark, [(0, 0, 100, "101", "101"), (0, 1, 300, "101", None), (0, 2, 500, "101", "101")])
     rows = readings(spark, [(1, i, t, "101") for i, t in enumerate([50, 100, 200, 300, 400, 600])])
-    for bucket_us in (TB.TIME_BUCKET_US, 150 * 1_000_000):
-        kept = sorted(int(seconds(r.ts)) for r in TB.allowed_as_of_reading(rows, log, bucket_us).collect())
-        assert kept == [100, 200, 600]
+    kept = sorted(int(seconds(r.ts)) for r in TB.allowed_as_of_reading(rows, log).collect())
+    assert kept == [100, 200, 600]
 
 
 def test_latest_table_goes_by_arrival_not_time(spark):
@@ -102,11 +101,10 @@ def test_membership_intervals_match_brute_force(spark):
         key = "hot" if rnd.random() < 0.5 else f"k{rnd.randrange(5)}"
         rows.append((rnd.randrange(2), i, float(rnd.randrange(0, 2000, 10)), key, key if rnd.random() < 0.6 else None))
     rows.append(rows[10])
-    for bucket_us in (TB.TIME_BUCKET_US, 90 * 1_000_000):
-        got = [(r.key, seconds(r.valid_from), None if r.valid_to is None else seconds(r.valid_to))
-               for r in TB.membership_intervals(changes(spark, rows), bucket_us).collect()]
-        got = sorted(got, key=lambda x: (x[0], x[1], x[2] is None, x[2] or 0))
-        assert got == brute_intervals(rows)
+    got = [(r.key, seconds(r.valid_from), None if r.valid_to is None else seconds(r.valid_to))
+           for r in TB.membership_intervals(changes(spark, rows)).collect()]
+    got = sorted(got, key=lambda x: (x[0], x[1], x[2] is None, x[2] or 0))
+    assert got == brute_intervals(rows)
 
 
 def test_as_of_matches_brute_force(spark):
@@ -120,6 +118,6 @@ def test_as_of_matches_brute_force(spark):
         return bool(before) and before[-1][3]
 
     expected = sorted(s for _, s, t, k in read_rows if k is not None and allowed(k, t))
-    got = TB.allowed_as_of_reading(readings(spark, read_rows), changes(spark, log_rows), 100 * 1_000_000)
+    got = TB.allowed_as_of_reading(readings(spark, read_rows), changes(spark, log_rows))
     assert sorted(r.seq for r in got.collect()) == expected
     assert got.filter(F.col("key").isNull()).count() == 0

@@ -4,9 +4,10 @@ A running max or sum "per partition in offset order" or "per key in time order"
 is a window function whose partition would put a whole group in one task. A
 topic partition or a popular sensor can hold a third of all rows, so instead
 the order is cut into buckets (a coarse prefix of the order, e.g. offset div
-2^20 or the minute of the record time) and the scan runs in two levels:
+2^16, or sampled ranges of the whole order) and the scan runs in two levels:
 
-1. inside each (group, bucket): an ordinary running window, bounded by the bucket;
+1. inside each (group, bucket): an ordinary running window, bounded by the bucket
+   (offset buckets, or ranges of the order sampled by a range repartition);
 2. across buckets: each bucket's total, then a running total over the small
    table of bucket totals per group, joined back as the carry-in of each bucket.
 
@@ -32,6 +33,20 @@ from voltline.config import checkpoint_root
 _COMBINE = {"sum": F.sum, "max": F.max}
 
 
+def range_buckets(df: DataFrame, order: Sequence[str | Column], name: str = "_rb") -> DataFrame:
+    """Add ``name``: the index of the range of ``order`` each row falls in.
+
+    Spark samples ``order`` and cuts it into as many ranges as there are
+    shuffle partitions, so every bucket holds about the same number of rows
+    however skewed the leading column is, and bucket indexes rise with the
+    order. Use it with ``bucketed_running`` (which materializes the buckets)
+    when the order has no natural bounded prefix, e.g. record time per key.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(parts, *order).withColumn(name, F.spark_partition_id())
+
+
 def checkpoint_partitioned(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared folder, keeping its hash partitioning.
 

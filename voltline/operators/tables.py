@@ -4,8 +4,9 @@ A keyed changelog holds upserts (non-null value) and deletes (null value).
 Reductions to one row per key are aggregates of ``max(struct(order..., value))``,
 which Spark combines map-side, so a key with many changes never gathers in one
 task and copies of a record (same order fields) change nothing. History in
-record-time order (as of a moment, periods of membership, lookups from readings)
-uses the bucketed scan of ``operators.scan`` with minute buckets of record time.
+record-time order (periods of membership, lookups from readings) uses the
+bucketed scan of ``operators.scan`` over sampled ranges of the order, so a key
+with a large share of the records is cut into ranges of bounded size.
 """
 
 from __future__ import annotations
@@ -15,15 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltline.operators.scan import bucketed_running
-
-# Record-time bucket for ordered scans over a changelog (microseconds).
-TIME_BUCKET_US = 60 * 1_000_000
-
-
-def time_bucket(ts: Column | str = "ts", bucket_us: int = TIME_BUCKET_US) -> Column:
-    """Coarse, order-preserving bucket of a timestamp."""
-    return F.floor(F.unix_micros(F.col(ts) if isinstance(ts, str) else ts) / F.lit(bucket_us))
+from voltline.operators.scan import bucketed_running, range_buckets
 
 
 def strip_one_cr(line: Column) -> Column:
@@ -85,19 +78,19 @@ def distinct_ids(feed: DataFrame) -> DataFrame:
                 .select(F.col("value").alias("key"), F.col("value")).distinct())
 
 
-def _change_state(changelog: DataFrame, bucket_us: int) -> DataFrame:
+def _change_state(changelog: DataFrame) -> DataFrame:
     """Changes of non-null keys with ``live`` and the key's liveness before each change."""
-    changes = (changelog.filter(F.col("key").isNotNull())
-               .select("key", "ts", "part_id", "seq", F.col("value").isNotNull().alias("live"))
-               .withColumn("_tb", time_bucket("ts", bucket_us)))
     order = ["ts", "part_id", "seq"]
+    changes = range_buckets(changelog.filter(F.col("key").isNotNull())
+                            .select("key", "ts", "part_id", "seq", F.col("value").isNotNull().alias("live")),
+                            ["key", *order])
     state = F.struct(*order, "live")
-    scanned = bucketed_running(changes, by=["key"], buckets=["_tb"], order=order,
+    scanned = bucketed_running(changes, by=["key"], buckets=["_rb"], order=order,
                                aggregates={"_prev": ("max", state)}, include_current=False)
-    return scanned.withColumn("was_live", F.coalesce(F.col("_prev.live"), F.lit(False))).drop("_prev")
+    return scanned.withColumn("was_live", F.coalesce(F.col("_prev.live"), F.lit(False))).drop("_prev", "_rb")
 
 
-def membership_intervals(changelog: DataFrame, bucket_us: int = TIME_BUCKET_US) -> DataFrame:
+def membership_intervals(changelog: DataFrame) -> DataFrame:
     """Maximal periods ``[valid_from, valid_to)`` during which each key was live.
 
     Changes apply in (ts, part_id, seq) order. A period starts at an upsert of
@@ -106,9 +99,11 @@ def membership_intervals(changelog: DataFrame, bucket_us: int = TIME_BUCKET_US)
     n-th start pairs with the n-th end: a running count and an equi-join, with
     no pairing of every start with every end.
     """
-    state = _change_state(changelog, bucket_us)
-    flips = state.filter(F.col("live") != F.col("was_live")).select("key", "ts", "part_id", "seq", "live", "_tb")
-    numbered = bucketed_running(flips, by=["key"], buckets=["_tb"], order=["ts", "part_id", "seq"],
+    order = ["ts", "part_id", "seq"]
+    state = _change_state(changelog)
+    flips = range_buckets(state.filter(F.col("live") != F.col("was_live"))
+                          .select("key", "ts", "part_id", "seq", "live"), ["key", *order])
+    numbered = bucketed_running(flips, by=["key"], buckets=["_rb"], order=order,
                                 aggregates={"_n": ("sum", F.col("live").cast("long"))})
     starts = numbered.filter("live").select("key", "_n", F.col("ts").alias("valid_from"))
     ends = numbered.filter(~F.col("live")).select("key", "_n", F.col("ts").alias("valid_to"))
@@ -117,14 +112,14 @@ def membership_intervals(changelog: DataFrame, bucket_us: int = TIME_BUCKET_US)
                    .select("key", "valid_from", "valid_to"))
 
 
-def allowed_as_of_reading(readings: DataFrame, changelog: DataFrame, bucket_us: int = TIME_BUCKET_US) -> DataFrame:
+def allowed_as_of_reading(readings: DataFrame, changelog: DataFrame) -> DataFrame:
     """Readings whose key was live at the reading's ts under the changing table.
 
     The last change of the key with ts <= the reading's ts (by ts, part_id,
     seq) decides; a change at the same ts applies first. Changes and readings
-    are scanned together in record-time order per key, in minute buckets, so a
-    busy key is split over time and every reading is compared with one state,
-    never with every change.
+    are scanned together in record-time order per key, cut into sampled
+    ranges, so a busy key is split into bounded pieces and every reading is
+    compared with one state, never with every change.
     """
     order = ["ts", "_side", "part_id", "seq"]
     changes = (changelog.filter(F.col("key").isNotNull())
@@ -134,8 +129,8 @@ def allowed_as_of_reading(readings: DataFrame, changelog: DataFrame, bucket_us:
     payload = [c for c in rows.columns if c not in ("key", "ts", "part_id", "seq")]
     keyed = rows.select("key", "ts", "part_id", "seq", F.lit(1).alias("_side"),
                         F.lit(None).cast("boolean").alias("_live"), *payload)
-    both = keyed.unionByName(changes, allowMissingColumns=True).withColumn("_tb", time_bucket("ts", bucket_us))
+    both = range_buckets(keyed.unionByName(changes, allowMissingColumns=True), ["key", *order])
     change_state = F.when(F.col("_side") == 0, F.struct(*order, "_live"))
-    scanned = bucketed_running(both, by=["key"], buckets=["_tb"], order=order,
+    scanned = bucketed_running(both, by=["key"], buckets=["_rb"], order=order,
                                aggregates={"_state": ("max", change_state)})
     return scanned.filter((F.col("_side") == 1) & F.coalesce(F.col("_state._live"), F.lit(False))).select(rows.columns)
