@@ -35,7 +35,7 @@ def rekey_and_materialize(feed: DataFrame, keyed_path: str) -> DataFrame:
     """Write the feed re-keyed by value to the keyed topic folder; return its table."""
     spark = feed.sparkSession
     rekeyed = TB.rekey_by_value(feed).filter(F.col("key").isNotNull())
-    rekeyed.write.mode("overwrite").parquet(keyed_path)
+    rekeyed.write.mode("errorifexists").parquet(keyed_path)
     return TB.distinct_ids(spark.read.parquet(keyed_path))
 
 

@@ -22,7 +22,7 @@ def decode_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = _decoded(spark, tables_dir)
     run = new_run(spark, "decode_averages")
     (distinct_records(decoded.filter(~F.col("good")).select("part_id", "seq", "ts", "key", "value"))
-     .write.mode("overwrite").parquet(f"{run}/quarantine"))
+     .write.mode("errorifexists").parquet(f"{run}/quarantine"))
     return distinct_records(decoded.filter("good").select(*DECODED_COLUMNS))
 
 

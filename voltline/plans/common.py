@@ -73,18 +73,18 @@ def check_bad(decoded: DataFrame, on_error: str, quarantine_path: str | None) ->
             row = first[0]
             raise ValueError(f"undecodable reading at partition {row.part_id} offset {row.seq}: {row.reason}")
     elif quarantine_path:
-        bad.write.mode("overwrite").parquet(quarantine_path)
+        bad.write.mode("errorifexists").parquet(quarantine_path)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet and continue from the written table (cuts lineage)."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def write_lines(df: DataFrame, path: str, column: str = "line") -> None:
     """Write one text line per row (a log sink)."""
-    df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
+    df.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
 
 
 def new_run(spark: SparkSession, job: str) -> str:

@@ -45,7 +45,7 @@ def split_valid_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = left_join_allowed(spark, tables_dir).select(
         *READING_COLUMNS, branch_label(F.col("allowed_value").isNotNull()).alias("branch"))
     run = new_run(spark, "split_valid_invalid")
-    labelled.write.mode("overwrite").partitionBy("branch").parquet(f"{run}/branches")
+    labelled.write.mode("errorifexists").partitionBy("branch").parquet(f"{run}/branches")
     return spark.read.parquet(f"{run}/branches").select(*READING_COLUMNS, "branch")
 
 
