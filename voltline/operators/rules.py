@@ -30,3 +30,16 @@ def low_voltage(rows: DataFrame, threshold: float = LOW_VOLTAGE) -> DataFrame:
 def branch_label(listed: Column, valid: str = "valid", invalid: str = "invalid") -> Column:
     """The first matching branch wins: listed readings are valid, the rest invalid."""
     return F.when(listed, F.lit(valid)).otherwise(F.lit(invalid))
+
+
+# Temperatures a probe reports when it fails rather than measures: -127.0 when
+# it is disconnected and 85.0 when it was reset before a conversion finished.
+FAULT_TEMPERATURES = {-127.0: "probe_disconnected", 85.0: "power_on_reset"}
+
+
+def fault_kind(temperature: Column) -> Column:
+    """The kind of probe fault a temperature signals, or null for a measurement."""
+    kind = F.lit(None).cast("string")
+    for value, name in FAULT_TEMPERATURES.items():
+        kind = F.when(temperature == F.lit(value), F.lit(name)).otherwise(kind)
+    return kind

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from voltline.functions.codec import decode_average_records, format_average
 from voltline.operators import windows as W
+from voltline.operators.rules import fault_kind
 from voltline.plans.common import materialize, new_run, readings, readings_with_copies, write_lines
 
 AVERAGE_COLUMNS = ["key", "window_start_ms", "window_end_ms", "average"]
@@ -105,3 +106,16 @@ def hopping_voltage_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     assigned = W.assign_windows(_keyed(spark, tables_dir))
     return W.window_average(assigned, "key", "voltage", "average_voltage").select(
         "key", "window_start_ms", "window_end_ms", "average_voltage")
+
+
+def sensor_fault_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose temperature is a probe fault code, with the kind of fault."""
+    rows = readings(spark, tables_dir).withColumn("fault", fault_kind(F.col("temperature")))
+    return rows.filter(F.col("fault").isNotNull()).select(
+        "part_id", "seq", "ts", "key", "id", "temperature", "fault")
+
+
+def hopping_average_without_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill hopping averages per key leaving out readings that carry a probe fault code."""
+    measured = _keyed(spark, tables_dir).filter(fault_kind(F.col("temperature")).isNull())
+    return W.window_average(W.assign_windows(measured), "key").select(*AVERAGE_COLUMNS)
