@@ -50,7 +50,7 @@ def with_stream_time(readings: DataFrame, offsets_per_bucket: int = OFFSETS_PER_
     bucket = F.expr(f"seq div {int(offsets_per_bucket)}")
     df = bucketed_running(readings.withColumn("_obucket", bucket), by=["part_id"], buckets=["_obucket"],
                           order=["seq"], aggregates={"stream_time": ("max", F.col("ts"))},
-                          prepare=lambda d: distinct_records(d, "_obucket"))
+                          prepare=distinct_records)
     return df.drop("_obucket")
 
 

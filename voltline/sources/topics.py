@@ -30,14 +30,16 @@ def read_topic_stream(spark: SparkSession, path: str, files_per_batch: int | Non
     return reader.parquet(path)
 
 
-def distinct_records(df: DataFrame, *cluster: str | Column) -> DataFrame:
-    """Keep one row per record ``(part_id, seq)``; copies in a dump are exact.
-
-    ``cluster`` names columns the rows are already hash-partitioned on (and that
-    are functions of the record), so the deduplication runs inside those
-    partitions instead of shuffling again.
+def distinct_records(df: DataFrame) -> DataFrame:
+    """Keep one row per record ``(part_id, seq)``.
+
+    Copies of a record in a dump are exact, and every other column here is a
+    function of the record, so whole-row ``distinct`` removes exactly the
+    copies; it plans as a hash aggregate (keeping ``first`` of each string
+    column would need a sort-based one). Rows already hash-partitioned on some
+    of their columns (e.g. partition and offset bucket) need no new shuffle.
     """
-    return df.dropDuplicates([*cluster, *RECORD_ID]) if cluster else df.dropDuplicates(RECORD_ID)
+    return df.distinct()
 
 
 def write_topic(df: DataFrame, path: str, mode: str = "append") -> None:
