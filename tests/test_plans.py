@@ -29,4 +29,5 @@ def test_scan_reads_only_needed_columns(spark, small_tables):
 
 def test_backfill_average_has_partial_aggregation(spark, small_tables):
     plan = physical_plan(averages.hopping_average_no_drop(spark, small_tables))
-    assert "partial_avg" in plan and "Expand" in plan
+    assert "partial_avg" in plan and "Generate explode" in plan
+    assert plan.index("partial_avg") > plan.index("Exchange hashpartitioning(key")

@@ -1,8 +1,8 @@
 """Event-time windows: hopping assignment, no-grace lateness, averages and revisions.
 
 Windows are epoch-aligned ``[start, start + size)`` and start every ``advance``
-seconds; none starts before the epoch. Assignment is Spark's ``window()``,
-which plans as one ``Expand`` inside whole-stage code generation.
+seconds; none starts before the epoch. Assignment explodes each reading's
+candidate window starts inside whole-stage code generation.
 
 Lateness without grace follows the stream processor's rule: a partition's
 stream time is the largest record time it has seen so far (in offset order,
@@ -30,14 +30,24 @@ WINDOW_KEY = ["window_start_ms", "window_end_ms"]
 
 def assign_windows(df: DataFrame, size_s: int = WINDOW_SECONDS, advance_s: int = ADVANCE_SECONDS,
                    time_col: str = "ts") -> DataFrame:
-    """One row per (row, window containing its time), with epoch-ms window bounds."""
-    win = F.window(time_col, f"{size_s} seconds", f"{advance_s} seconds")
-    return (df.withColumn("_w", win)
-              .filter(F.unix_micros("_w.start") >= 0)
-              .withColumn("window_start_ms", F.unix_millis("_w.start"))
-              .withColumn("window_end_ms", F.unix_millis("_w.end"))
-              .withColumn("window_end", F.col("_w.end"))
-              .drop("_w"))
+    """One row per (row, window containing its time), with epoch-ms window bounds.
+
+    Windows are ``[k * advance, k * advance + size)``. Each row generates its
+    ``ceil(size / advance)`` candidate starts (an ``explode``, which keeps the
+    rows' partitioning, unlike ``Expand``) and keeps those that hold its time
+    and start at or after the epoch.
+    """
+    size_us, advance_us = int(size_s) * 1_000_000, int(advance_s) * 1_000_000
+    candidates = -(-size_us // advance_us)
+    t = F.unix_micros(F.col(time_col))
+    last_start = t - F.pmod(t, F.lit(advance_us))
+    starts = F.sequence(last_start - F.lit((candidates - 1) * advance_us), last_start, F.lit(advance_us))
+    return (df.withColumn("_start_us", F.explode(starts))
+              .filter((F.col("_start_us") >= 0) & (F.col("_start_us") + F.lit(size_us) > t))
+              .withColumn("window_start_ms", F.expr("_start_us div 1000"))
+              .withColumn("window_end_ms", F.expr(f"(_start_us + {size_us}) div 1000"))
+              .withColumn("window_end", F.timestamp_micros(F.col("_start_us") + F.lit(size_us)))
+              .drop("_start_us"))
 
 
 def with_stream_time(readings: DataFrame, offsets_per_bucket: int = OFFSETS_PER_BUCKET) -> DataFrame:
@@ -96,10 +106,17 @@ def average_revisions(readings: DataFrame, size_s: int = WINDOW_SECONDS, advance
 
     Arrival order is (partition, offset). The running sum and count per
     (key, window) use the bucketed scan with (partition, offset bucket) as
-    buckets, so a busy sensor's window is not one task.
+    buckets, so a busy sensor's window is not one task. Readings are shuffled
+    once on (key, partition, offset bucket) before they are expanded into
+    windows: that partitioning already clusters every (key, window, partition,
+    bucket) group, so the expanded rows are scanned where they are made.
     """
-    rows = counted_and_late(readings, size_s, advance_s, offsets_per_bucket).filter("counted")
-    rows = rows.withColumn("_obucket", F.expr(f"seq div {int(offsets_per_bucket)}"))
+    keyed = readings.filter(F.col("key").isNotNull())
+    bucket = F.expr(f"seq div {int(offsets_per_bucket)}")
+    timed = with_stream_time(keyed, offsets_per_bucket).withColumn("_obucket", bucket)
+    parts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    timed = timed.repartition(parts, "key", "part_id", "_obucket")
+    rows = assign_windows(timed, size_s, advance_s).filter(F.col("window_end") > F.col("stream_time"))
     rows = bucketed_running(
         rows, by=["key", "window_start_ms"], buckets=["part_id", "_obucket"], order=["seq"],
         aggregates={"_sum": ("sum", F.col("temperature")), "_count": ("sum", F.lit(1))}, materialize=False)
