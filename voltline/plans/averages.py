@@ -9,6 +9,7 @@ final shuffle. The backfill jobs count every reading and skip the stream time.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,16 +39,21 @@ def hopping_average(spark: SparkSession, tables_dir: str, size_s: int = W.WINDOW
         "part_id", "seq", "key",
         W.average_record(F.col("average"), F.col("window_start_ms"), F.col("window_end_ms")).alias("value"))
     written = materialize(topic, f"{run}/average-temps")
-    decoded = decode_average_records(written)
-    write_lines(decoded.select(F.format_string(
-        "Received average %s for id %s on average-temps",
-        format_average(F.col("average"), F.col("window_start_ms"), F.col("window_end_ms")),
-        F.col("key")).alias("line")), f"{run}/log")
-    # The last revision in arrival order is the final value of a window.
-    last = F.max(F.struct("part_id", "seq", "average", "window_end_ms"))
-    final = decoded.groupBy("key", "window_start_ms").agg(last.alias("_r"))
-    return final.select("key", "window_start_ms", F.col("_r.window_end_ms").alias("window_end_ms"),
-                        F.col("_r.average").alias("average"))
+    # Read the topic back once; the log and the final values both come from it.
+    decoded = decode_average_records(written).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_lines(decoded.select(F.format_string(
+            "Received average %s for id %s on average-temps",
+            format_average(F.col("average"), F.col("window_start_ms"), F.col("window_end_ms")),
+            F.col("key")).alias("line")), f"{run}/log")
+        # The last revision in arrival order is the final value of a window.
+        last = F.max(F.struct("part_id", "seq", "average", "window_end_ms"))
+        final = decoded.groupBy("key", "window_start_ms").agg(last.alias("_r")).select(
+            "key", "window_start_ms", F.col("_r.window_end_ms").alias("window_end_ms"),
+            F.col("_r.average").alias("average"))
+        return materialize(final, f"{run}/final-averages")
+    finally:
+        decoded.unpersist()
 
 
 def no_grace_average(spark: SparkSession, tables_dir: str, size_s: int = W.WINDOW_SECONDS,
