@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltline.config import prepare, run_folder
-from voltline.functions.codec import bad_readings, decode_readings, good_readings
-from voltline.schemas import ALLOW_FILE_LINES, SUBMISSIONS
+from voltline.functions.codec import decode_readings, good_readings
+from voltline.schemas import ALLOW_FILE_LINES, READING_COLUMNS, SUBMISSIONS
 from voltline.sources.topics import distinct_records, read_topic
 
 ON_ERROR = ("quarantine", "fail")
@@ -62,18 +62,34 @@ def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_records(readings_with_copies(spark, tables_dir))
 
 
-def check_bad(decoded: DataFrame, on_error: str, quarantine_path: str | None) -> None:
-    """Fail on a bad record, or write the bad records with their reason to a folder."""
+def decode_and_divert(spark: SparkSession, tables_dir: str, run: str,
+                      on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+    """Decode the readings topic once and write good and bad records in one pass.
+
+    The records land under ``run/decoded`` partitioned by status; bad ones keep
+    their raw value and reason (the quarantine), good ones only the typed
+    columns. Returns (good readings, quarantined records), one row per record,
+    read from what was written. With ``on_error='fail'`` a bad record fails the
+    job instead.
+    """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
-    bad = distinct_records(bad_readings(decoded))
+    decoded = decoded_readings(spark, tables_dir)
+    bad = F.col("reason").isNotNull()
+    rows = distinct_records(decoded.select(
+        *READING_COLUMNS, F.when(bad, F.col("value")).alias("value"), "reason",
+        F.when(bad, F.lit("quarantined")).otherwise(F.lit("decoded")).alias("status")))
+    rows.write.mode("errorifexists").partitionBy("status").parquet(f"{run}/decoded")
+    written = spark.read.parquet(f"{run}/decoded")
+    good = written.filter(F.col("status") == "decoded").select(*READING_COLUMNS)
+    quarantined = written.filter(F.col("status") == "quarantined").select(
+        "part_id", "seq", "ts", "key", "value", "reason")
     if on_error == "fail":
-        first = bad.select("part_id", "seq", "reason").limit(1).collect()
+        first = quarantined.select("part_id", "seq", "reason").limit(1).collect()
         if first:
             row = first[0]
             raise ValueError(f"undecodable reading at partition {row.part_id} offset {row.seq}: {row.reason}")
-    elif quarantine_path:
-        bad.write.mode("errorifexists").parquet(quarantine_path)
+    return good, quarantined
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
