@@ -47,14 +47,6 @@ def write_topic(df: DataFrame, path: str, mode: str = "append") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def topic_records(key: Column, value: Column, ts: Column | None = None) -> list[Column]:
-    """Columns of a record to be written: key and value as strings, record time."""
-    cols = [key.cast("string").alias("key"), value.cast("string").alias("value")]
-    if ts is not None:
-        cols.append(ts.alias("ts"))
-    return cols
-
-
 def kafka_source_options(servers: str, topic: str, starting: str = "earliest") -> dict[str, str]:
     """Options for ``spark.read[Stream].format('kafka')`` with the same columns.
 
