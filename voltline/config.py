@@ -53,3 +53,31 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/voltline-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def partition_count(df) -> int:
+    """Partitions for an explicit repartition of ``df``: about one per advisory size.
+
+    Uses the optimizer's size estimate of ``df`` and the adaptive advisory
+    partition size, bounded below by the cores and above by
+    ``spark.sql.shuffle.partitions`` (the cluster's setting for large inputs).
+    An explicit count is needed where the hash partitioning must survive a
+    checkpoint, and adaptive execution does not coalesce such a repartition.
+    """
+    spark = df.sparkSession
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    floor_ = min(ceiling, spark.sparkContext.defaultParallelism)
+    target = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
+    try:
+        estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # no estimate available: use the configured count
+        return ceiling
+    return max(floor_, min(ceiling, -(-estimate // max(target, 1))))
+
+
+def _bytes(text: str) -> int:
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    text = text.strip().lower()
+    number = text.rstrip("bkmgt")
+    unit = text[len(number):] or "b"
+    return int(float(number) * units.get(unit, 1))

@@ -28,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltline.config import checkpoint_root
+from voltline.config import checkpoint_root, partition_count
 
 _COMBINE = {"sum": F.sum, "max": F.max}
 
@@ -36,15 +36,14 @@ _COMBINE = {"sum": F.sum, "max": F.max}
 def range_buckets(df: DataFrame, order: Sequence[str | Column], name: str = "_rb") -> DataFrame:
     """Add ``name``: the index of the range of ``order`` each row falls in.
 
-    Spark samples ``order`` and cuts it into as many ranges as there are
-    shuffle partitions, so every bucket holds about the same number of rows
+    Spark samples ``order`` and cuts it into ranges of about one advisory
+    partition size each (``config.partition_count``), so every bucket holds
+    about the same number of rows
     however skewed the leading column is, and bucket indexes rise with the
     order. Use it with ``bucketed_running`` (which materializes the buckets)
     when the order has no natural bounded prefix, e.g. record time per key.
     """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(parts, *order).withColumn(name, F.spark_partition_id())
+    return df.repartitionByRange(partition_count(df), *order).withColumn(name, F.spark_partition_id())
 
 
 def checkpoint_partitioned(df: DataFrame) -> DataFrame:
@@ -96,7 +95,7 @@ def bucketed_running(
         checkpoint_root(spark)
         # An explicit count keeps the hash partitioning through the checkpoint
         # (adaptive execution leaves such a repartition uncoalesced).
-        df = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *by, *buckets)
+        df = df.repartition(partition_count(df), *by, *buckets)
         if prepare is not None:
             df = prepare(df)
         df = checkpoint_partitioned(df)

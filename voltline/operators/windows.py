@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltline.config import partition_count
 from voltline.operators.scan import bucketed_running
 from voltline.sources.topics import distinct_records
 
@@ -114,8 +115,7 @@ def average_revisions(readings: DataFrame, size_s: int = WINDOW_SECONDS, advance
     keyed = readings.filter(F.col("key").isNotNull())
     bucket = F.expr(f"seq div {int(offsets_per_bucket)}")
     timed = with_stream_time(keyed, offsets_per_bucket).withColumn("_obucket", bucket)
-    parts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    timed = timed.repartition(parts, "key", "part_id", "_obucket")
+    timed = timed.repartition(partition_count(timed), "key", "part_id", "_obucket")
     rows = assign_windows(timed, size_s, advance_s).filter(F.col("window_end") > F.col("stream_time"))
     rows = bucketed_running(
         rows, by=["key", "window_start_ms"], buckets=["part_id", "_obucket"], order=["seq"],
