@@ -124,3 +124,12 @@ def test_average_records(spark):
     assert (out[1].average, out[1].window_start_ms) == (2.0, 60000)
     nan = C.decode_averages(topic_rows(spark, ['{"average":"NaN","start":0,"end":300000}']), nan_as_text=True)
     assert math.isnan(nan.first().average)
+
+
+def test_fail_mode_stops_on_a_bad_record(spark, small_tables):
+    import pytest
+
+    from voltline.plans.readings import read_readings
+
+    with pytest.raises(ValueError, match="undecodable reading"):
+        read_readings(spark, small_tables, on_error="fail")

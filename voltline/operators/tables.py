@@ -125,7 +125,8 @@ def allowed_as_of_reading(readings: DataFrame, changelog: DataFrame) -> DataFram
     changes = (changelog.filter(F.col("key").isNotNull())
                .select("key", "ts", "part_id", "seq", F.lit(0).alias("_side"),
                        F.col("value").isNotNull().alias("_live")))
-    rows = readings.filter(F.col("key").isNotNull())
+    # A key with no change is never live: drop its readings before the ordered scan.
+    rows = readings.filter(F.col("key").isNotNull()).join(changes.select("key").distinct(), "key", "left_semi")
     payload = [c for c in rows.columns if c not in ("key", "ts", "part_id", "seq")]
     keyed = rows.select("key", "ts", "part_id", "seq", F.lit(1).alias("_side"),
                         F.lit(None).cast("boolean").alias("_live"), *payload)
