@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from voltline.functions import codec as C
+from voltline.plans.readings import read_readings
 from voltline.schemas import TOPIC
 
 T0 = dt.datetime(2026, 4, 7, tzinfo=dt.timezone.utc)
@@ -127,9 +129,5 @@ def test_average_records(spark):
 
 
 def test_fail_mode_stops_on_a_bad_record(spark, small_tables):
-    import pytest
-
-    from voltline.plans.readings import read_readings
-
     with pytest.raises(ValueError, match="undecodable reading"):
         read_readings(spark, small_tables, on_error="fail")
