@@ -97,8 +97,10 @@ def java_double_text(x: Column) -> Column:
 
 def format_reading(id_col: Column, temperature: Column, voltage: Column) -> Column:
     """Render a reading as ``SensorData{id='1111', temperature=20.1, voltage=2.6}``."""
-    return F.format_string("SensorData{id='%s', temperature=%s, voltage=%s}",
-                           id_col, java_double_text(temperature), java_double_text(voltage))
+    text = [F.lit("SensorData{id='"), F.coalesce(id_col, F.lit("null")), F.lit("', temperature="),
+            F.coalesce(java_double_text(temperature), F.lit("null")), F.lit(", voltage="),
+            F.coalesce(java_double_text(voltage), F.lit("null")), F.lit("}")]
+    return F.concat(*text)
 
 
 def encode_reading(id_col: Column, temperature: Column, voltage: Column) -> Column:
@@ -117,12 +119,19 @@ def clock_text(epoch_ms: Column) -> Column:
     second_of_day = F.pmod(F.floor(epoch_ms / 1000), F.lit(86400))
     parts = [F.floor(second_of_day / 3600), F.floor(F.pmod(second_of_day, F.lit(3600)) / 60),
              F.pmod(second_of_day, F.lit(60))]
-    return F.format_string("%02d:%02d:%02d", *[p.cast("int") for p in parts])
+    return F.concat_ws(":", *[F.lpad(p.cast("int").cast("string"), 2, "0") for p in parts])
 
 
 def format_average(average: Column, start_ms: Column, end_ms: Column) -> Column:
     """Render a window average as ``20.10 for 10:00:00-10:05:00`` (two decimals, half up)."""
-    return F.format_string("%.2f for %s-%s", average, clock_text(start_ms), clock_text(end_ms))
+    return F.concat(F.format_string("%.2f", average), F.lit(" for "), clock_text(start_ms), F.lit("-"),
+                    clock_text(end_ms))
+
+
+def average_log_line(key: Column, average: Column, start_ms: Column, end_ms: Column) -> Column:
+    """'Received average 20.10 for 10:00:00-10:05:00 for id <key> on average-temps'."""
+    return F.concat(F.lit("Received average "), format_average(average, start_ms, end_ms), F.lit(" for id "),
+                    F.coalesce(key, F.lit("null")), F.lit(" on average-temps"))
 
 
 _INTEGRAL_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltline.functions.codec import decode_averages as decode
-from voltline.functions.codec import format_average
+from voltline.functions.codec import average_log_line
 from voltline.plans.common import materialize, new_run, topic, write_lines
 from voltline.sources.topics import distinct_records
 
@@ -35,12 +35,6 @@ def final_average_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.col("_r.average").alias("average"))
 
 
-def average_log_line(key, average, start_ms, end_ms):
-    """'Received average 20.10 for 10:00:00-10:05:00 for id <key> on average-temps'."""
-    return F.format_string("Received average %s for id %s on average-temps",
-                           format_average(average, start_ms, end_ms), key)
-
-
 def log_average_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One readable log line per good record of the averages topic."""
     good = distinct_records(_decoded(spark, tables_dir).filter("good"))

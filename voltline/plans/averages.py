@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.functions.codec import decode_average_records, format_average
+from voltline.functions.codec import average_log_line, decode_average_records
 from voltline.operators import windows as W
 from voltline.operators.rules import fault_kind
 from voltline.plans.common import materialize, new_run, readings, readings_with_copies, write_lines
@@ -42,10 +42,9 @@ def hopping_average(spark: SparkSession, tables_dir: str, size_s: int = W.WINDOW
     # Read the topic back once; the log and the final values both come from it.
     decoded = decode_average_records(written).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_lines(decoded.select(F.format_string(
-            "Received average %s for id %s on average-temps",
-            format_average(F.col("average"), F.col("window_start_ms"), F.col("window_end_ms")),
-            F.col("key")).alias("line")), f"{run}/log")
+        write_lines(decoded.select(average_log_line(
+            F.col("key"), F.col("average"), F.col("window_start_ms"), F.col("window_end_ms")).alias("line")),
+            f"{run}/log")
         # The last revision in arrival order is the final value of a window.
         last = F.max(F.struct("part_id", "seq", "average", "window_end_ms"))
         final = decoded.groupBy("key", "window_start_ms").agg(last.alias("_r")).select(
