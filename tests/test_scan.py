@@ -7,7 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from voltline.operators.scan import bucketed_running, range_buckets
+from voltline.operators.scan import bucketed_running, checkpoint_partitioned, range_buckets
 
 
 def rows_for(seed: int, n: int = 500):
@@ -45,3 +45,13 @@ def test_range_buckets_split_a_dominant_group(spark):
     got = bucketed_running(bucketed, by=["g"], buckets=["_rb"], order=["i"],
                            aggregates={"s": ("sum", F.col("v")), "m": ("max", F.col("v"))})
     assert {r.i: (r.s, r.m) for r in got.collect()} == sequential(rows)
+
+
+def test_checkpoint_keeps_partitioning_and_restores_the_session(spark):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    df = spark.range(1000).withColumn("g", F.col("id") % 5).repartition(4, "g")
+    held = checkpoint_partitioned(df)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == before
+    plan = held.groupBy("g").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert held.count() == 1000
