@@ -33,9 +33,11 @@ WITH records AS (
 )
 , allow AS (SELECT DISTINCT value AS key FROM allow_id_feed WHERE value IS NOT NULL)
 , allowed AS (SELECT r.* FROM readings r SEMI JOIN allow a ON r.key = a.key)
-, assigned AS (
-    SELECT r.*, (floor(epoch_us(r.ts) / 60000000) - g.i) * 60000 AS window_start_ms
-    FROM allowed r CROSS JOIN range(5) g(i)
+, expanded AS (
+    SELECT r.*, unnest(range(5)) AS back FROM allowed r
+), assigned AS (
+    SELECT * EXCLUDE (back), (floor(epoch_us(ts) / 60000000) - back) * 60000 AS window_start_ms
+    FROM expanded
 ), windows AS (
     SELECT *, window_start_ms + 300000 AS window_end_ms FROM assigned WHERE window_start_ms >= 0
 )
