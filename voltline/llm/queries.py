@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.llm import pages, toxicity, urls, vectors
+from voltline.llm import lines, pages, toxicity, urls, vectors
 from voltline.plans.common import table_path
 
 
@@ -48,3 +48,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", (fold(4) == 2).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps when lines that several documents hold stay only in the first of them."""
+    kept = lines.drop_repeated_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
