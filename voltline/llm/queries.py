@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.llm import lines, pages, toxicity, urls, vectors
+from voltline.llm import contamination, lines, packing, pages, toxicity, urls, vectors
 from voltline.plans.common import table_path
 
 
@@ -54,3 +56,14 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document keeps when lines that several documents hold stay only in the first of them."""
     kept = lines.drop_repeated_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document packed into training sequences beside related ones, with a checksum of each piece's ids."""
+    pieces = packing.pack(table(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the item and how much of it they cover."""
+    return contamination.find_contaminated(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
