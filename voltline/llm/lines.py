@@ -55,14 +55,18 @@ class PerfectHash:
         sizes = np.diff(cuts)
         for b in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes > 1)]:
             own = keys[order[cuts[b] : cuts[b + 1]]]
-            seed = 1
+            first = np.uint64(1)
             while True:
-                place = (mix(own + np.uint64(seed)) % np.uint64(self.size)).astype(np.int64)
-                if not taken[place].any() and len(np.unique(place)) == len(own):
+                # Many seeds are tried at once, as the last buckets find few free places.
+                seeds = first + np.arange(64, dtype=np.uint64)
+                place = (mix(own + seeds[:, None]) % np.uint64(self.size)).astype(np.int64)
+                fits = np.flatnonzero(~taken[place].any(1))
+                fits = fits[[len(set(p)) == len(own) for p in place[fits].tolist()]]
+                if len(fits):
                     break
-                seed += 1
-            taken[place] = True
-            self.seeds[b] = seed
+                first += np.uint64(64)
+            taken[place[fits[0]]] = True
+            self.seeds[b] = int(seeds[fits[0]])
         self.seeds[sizes == 1] = -1 - np.flatnonzero(~taken)
 
     def places(self, keys: np.ndarray) -> np.ndarray:
@@ -81,15 +85,12 @@ class LineIndex:
         self.prints, self.documents, self.keepers = np.zeros_like(hashes), np.zeros_like(documents), np.zeros_like(keepers)
         self.prints[place], self.documents[place], self.keepers[place] = hashes, documents, keepers
 
-    def dropped(self, hashes: list[int | None], doc_id: int) -> np.ndarray:
-        """For every line of a document whether another document keeps it."""
-        known = np.array([h is not None for h in hashes], bool)
-        drop = np.zeros(len(hashes), bool)
-        if self.hash.size and known.any():
-            keys = np.array([h for h in hashes if h is not None], np.uint64)
-            place = self.hash.places(keys)
-            drop[known] = (self.prints[place] == keys) & (self.documents[place] > 1) & (self.keepers[place] != doc_id)
-        return drop
+    def dropped(self, hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+        """For every line, by hash and document, whether another document keeps it."""
+        if not self.hash.size:
+            return np.zeros(len(hashes), bool)
+        place = self.hash.places(hashes)
+        return (self.prints[place] == hashes) & (self.documents[place] > 1) & (self.keepers[place] != doc_ids)
 
 
 def drop_repeated_lines(documents: DataFrame, shortest: int = SHORTEST) -> DataFrame:
@@ -130,13 +131,21 @@ def drop_repeated_lines(documents: DataFrame, shortest: int = SHORTEST) -> DataF
     def probe(rows: pa.Table, found: pa.Table) -> pa.Table:
         hashes = found["line"].to_numpy().view(np.uint64)
         index = LineIndex(hashes, found["documents"].to_numpy(), found["keeper"].to_numpy())
-        texts, totals, drops = [], [], []
-        for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist()):
-            own = (text or "").split("\n")
-            drop = index.dropped(line_hashes(text, shortest), doc_id) if doc_id is not None else np.zeros(len(own), bool)
-            texts.append("\n".join(line for line, gone in zip(own, drop) if not gone))
-            totals.append(len(own))
-            drops.append(int(drop.sum()))
+        texts = [text or "" for text in rows["text"].to_pylist()]
+        ids = rows["doc_id"].to_pylist()
+        keys = [line_hashes(text, shortest) for text in texts]
+        known = [(line, h, doc_id) for line, (h, doc_id) in enumerate(
+            (h, doc_id) for doc_id, own in zip(ids, keys) for h in own) if h is not None and doc_id is not None]
+        totals = np.array([len(own) for own in keys], np.int64)
+        drop = np.zeros(totals.sum(), bool)
+        if known:
+            line, hashes, owner = zip(*known)
+            drop[list(line)] = index.dropped(np.array(hashes, np.uint64), np.array(owner, np.int64))
+        ends = np.cumsum(totals)
+        drops = np.diff(np.concatenate([[0], np.cumsum(drop)])[np.concatenate([[0], ends])])
+        for row in np.flatnonzero(drops):
+            gone = drop[ends[row] - totals[row] : ends[row]]
+            texts[row] = "\n".join(line for line, g in zip(texts[row].split("\n"), gone) if not g)
         kept = rows.select(columns)
         kept = kept.set_column(columns.index("text"), "text", pa.array(texts, pa.string()))
         return kept.append_column("n_lines", pa.array(totals, pa.int64())).append_column("n_dropped", pa.array(drops, pa.int64()))
