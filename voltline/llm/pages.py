@@ -252,16 +252,24 @@ def extract(pages: list[str | None]) -> list[str]:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of every row of a table with page_id, url and html: page_id, url, text, n_chars.
 
-    A null or empty page has an empty text, and a null url counts as a host of its own kind. Repeated rows give repeated
-    rows. Other columns are left out. A host's pages are spread evenly over groups of about `GROUP_PAGES`, so a host of
-    any size is split over many tasks.
+    A null or empty page has an empty text, and pages without a host are taken together. Repeated rows give repeated
+    rows. Other columns are left out. Pages are ranged by host, so a host's pages lie together and a host of any size is
+    split over many tasks; at most `GROUP_PAGES` of them are held and aligned at a time.
     """
-    pages = pages.select("page_id", "url", "html").withColumn("host", host_of(F.col("url")))
-    sizes = pages.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups"))
-    grouped = pages.join(sizes, "host").withColumn("group", F.pmod(F.xxhash64("page_id", "url"), F.col("groups")))
-
-    def texts(rows: pa.Table) -> pa.Table:
-        return rows.select(["page_id", "url"]).append_column("text", pa.array(extract(rows["html"].to_pylist()), pa.string()))
-
-    found = grouped.drop("groups").groupBy("host", "group").applyInArrow(texts, "page_id long, url string, text string")
+    pages = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
+    order = ("host", "page_id", "url", "html")
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hosts = batch["host"].to_pylist()
+            start = 0
+            for end in range(1, len(hosts) + 1):
+                if end == len(hosts) or hosts[end] != hosts[start] or end - start == GROUP_PAGES:
+                    rows = batch.slice(start, end - start)
+                    yield pa.record_batch({"page_id": rows["page_id"], "url": rows["url"],
+                                           "text": pa.array(extract(rows["html"].to_pylist()), pa.string())})
+                    start = end
+
+    found = (pages.repartitionByRange(*order[:3]).sortWithinPartitions(*order)
+             .mapInArrow(texts, "page_id long, url string, text string"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
