@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.llm import contamination, lines, packing, pages, toxicity, urls, vectors
-from voltline.plans.common import table_path
+from voltline.llm import contamination, language_model, lines, packing, pages, toxicity, urls, vectors
+from voltline.plans.common import new_run, table_path
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,9 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the item and how much of it they cover."""
     return contamination.find_contaminated(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of every document under an n-gram model learned from all but one fold of seven."""
+    scored = language_model.score_texts(table(spark, tables_dir, "documents"), fold(7) != 2, new_run(spark, "language_model_scores"))
+    return scored.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
