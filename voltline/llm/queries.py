@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.llm import contamination, language_model, lines, packing, pages, toxicity, urls, vectors
+from voltline.llm import contamination, language_model, lines, near_duplicates, packing, pages, toxicity, urls, vectors
 from voltline.plans.common import new_run, table_path
 
 
@@ -73,3 +73,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability of every document under an n-gram model learned from all but one fold of seven."""
     scored = language_model.score_texts(table(spark, tables_dir, "documents"), fold(7) != 2, new_run(spark, "language_model_scores"))
     return scored.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicates.group_near_duplicates(table(spark, tables_dir, "documents"), new_run(spark, "near_duplicate_groups"))
