@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.llm import contamination, language_model, lines, near_duplicates, packing, pages, toxicity, urls, vectors
+from voltline.llm import contamination, language_model, lines, near_duplicates, packing, pages, passages, toxicity, urls, vectors
 from voltline.plans.common import new_run, table_path
 
 
@@ -78,3 +78,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates.group_near_duplicates(table(spark, tables_dir, "documents"), new_run(spark, "near_duplicate_groups"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps when all strings of 200 bytes that occur more than once are cut."""
+    cut = passages.remove_repeated_passages(table(spark, tables_dir, "documents"), new_run(spark, "repeated_passages"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
