@@ -7,8 +7,10 @@ common tokens are frequent. Small sets, which are all prefix, need fewer common
 are verified on whole sets.
 
 In a token's list, up to `ALL_PAIRS` documents are paired with each other. Longer lists belong to large families of
-copies, where most pairs would say the same. There each document is paired with its neighbours in several random orders,
-and only pairs from different groups are tried in the next round, until a round joins no more groups.
+copies, where most pairs would say the same. There each document is paired with its neighbours in an order that brings
+similar sets together (by the least hashes of their tokens). Then those outside a list's largest group are tried again in
+new orders, until hardly any pair tried in a round is a link. So links are complete in families of up to `ALL_PAIRS`
+texts; in larger ones a text that few others resemble may stay alone.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltline.llm.hashing import mix, sequence_hashes, signed, text_chunks, word_hashes
@@ -26,9 +28,10 @@ from voltline.plans.common import materialize
 SHINGLE = 5  # words
 SIMILARITY = 80  # per cent of the union that two sets must share
 PREFIX = 32  # tokens of a set's extended prefix
-COMBINATION = 0.3  # share of the smaller prefix that a pair must have in common to become a candidate
+COMBINATION = 0.4  # share of the smaller prefix that a pair must have in common to become a candidate
 ALL_PAIRS = 24
-ORDERS = 4
+YIELD = 1000  # pairs tried for each link found at which the search ends
+NEIGHBOURS = 8  # documents after it in a list's order with which a document is paired
 
 
 def shingle_sets(texts: pa.Array, length: int = SHINGLE) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -72,14 +75,14 @@ def document_sets(documents: DataFrame, length: int = SHINGLE) -> DataFrame:
 
 
 def candidate_pairs(index: DataFrame, turn: int, similarity: int = SIMILARITY) -> DataFrame:
-    """Pairs (a, b) of different groups that share enough prefix tokens, from rows of token, id, n and group.
+    """Pairs (a, b) of different groups that share enough prefix tokens, from rows of token, id, n, group and rank.
 
     Rows are ranged by token and id, so a very frequent token's list is split over many tasks. From the second turn on
     only long lists are tried again, in new orders, as short ones have been tried in full.
     """
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            token, node, n, group = (batch[c].to_numpy() for c in ("token", "id", "n", "group"))
+            token, node, n, group, rank = (batch[c].to_numpy() for c in ("token", "id", "n", "group", "rank"))
             cuts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1], [True]]))
             sizes = np.diff(cuts)
             left, right = [], []
@@ -91,11 +94,16 @@ def candidate_pairs(index: DataFrame, turn: int, similarity: int = SIMILARITY) -
                             left.append(starts + i)
                             right.append(starts + j)
             for start, size in zip(cuts[:-1][sizes > ALL_PAIRS], sizes[sizes > ALL_PAIRS]):
-                for order in range(ORDERS):
-                    salt = np.uint64(1 + turn * ORDERS + order)
-                    place = start + np.argsort(mix(node[start : start + size].view(np.uint64) * np.uint64(2) * salt + salt))
-                    left.append(place)
-                    right.append(np.roll(place, 1))
+                place = start + np.lexsort((node[start : start + size], rank[start : start + size]))
+                # Later turns look for those that the list's largest group has not taken in yet.
+                named, member, members = np.unique(group[place], return_inverse=True, return_counts=True)
+                outside = np.flatnonzero(member != members.argmax()) if turn else np.arange(size)
+                for step in range(1, min(NEIGHBOURS, size - 1) + 1):
+                    left.append(place[outside])
+                    right.append(place[(outside + step) % size])
+                    if turn:
+                        left.append(place[outside])
+                        right.append(place[outside - step])
             a, b = (np.concatenate(x) if x else np.zeros(0, int) for x in (left, right))
             less, more = np.minimum(n[a], n[b]), np.maximum(n[a], n[b])
             fit = (group[a] != group[b]) & (100 * less >= similarity * more)
@@ -160,7 +168,10 @@ def group_near_duplicates(documents: DataFrame, folder: str, similarity: int = S
     # Equal sets are one node, named by its smallest document.
     nodes = materialize(sets.filter("n > 0 and doc_id is not null").groupBy("set", "n").agg(
         F.min("doc_id").alias("id"), F.min("prefix").alias("prefix")), f"{folder}/nodes")
-    index = nodes.select("id", "n", F.explode("prefix").alias("token"))
+
+    def least(seed: int) -> Column:
+        return F.array_min(F.transform("prefix", lambda token: F.xxhash64(token, F.lit(seed))))
+
     packed = sets.select(F.col("doc_id").alias("id"), "packed")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,17 +183,23 @@ def group_near_duplicates(documents: DataFrame, folder: str, similarity: int = S
     groups = nodes.select("id", F.col("id").alias("group"))
     turn = 0
     while True:
-        pairs = materialize(candidate_pairs(index.join(groups, "id"), turn, similarity), f"{folder}/pairs-{turn}")
+        rank = least(2 * turn).bitwiseAND(-1 << 32).bitwiseOR(F.shiftrightunsigned(least(2 * turn + 1), 32))
+        index = nodes.select("id", "n", "prefix", rank.alias("rank")).join(groups, "id").select(
+            F.explode("prefix").alias("token"), "id", "n", "group", "rank")
+        pairs = materialize(candidate_pairs(index, turn, similarity), f"{folder}/pairs-{turn}")
         wanted = packed.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
         found = materialize(
             pairs.join(wanted.toDF("a", "left"), "a").join(wanted.toDF("b", "right"), "b")
             .select("a", "b", "left", "right").mapInArrow(verified, "a long, b long"), f"{folder}/links-{turn}")
-        if not found.head(1):
+        n = found.count()
+        if not n:
             break
         links = found if links is None else links.union(found)
         joined = connected(links, f"{folder}/groups-{turn}")
         groups = nodes.select("id").join(joined, "id", "left").select("id", F.coalesce("group", "id").alias("group"))
         turn += 1
+        if n * YIELD < pairs.count():
+            break
     named = nodes.select("set", "n", "id").join(groups, "id").select("set", "n", "group")
     return (sets.select("doc_id", "set", "n").join(named, ["set", "n"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("group", "doc_id").alias("component_id")))

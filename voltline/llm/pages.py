@@ -190,7 +190,7 @@ def template_nodes(trees: list[Node], aligned: list[Aligned]) -> list[frozenset]
     slots: dict[int, dict[str, list[tuple[int, int]]]] = {}
     for page, pairs in enumerate(aligned):
         for slot, node in pairs:
-            if any(isinstance(c, str) for c in node.children) and not node.skipped:
+            if node.tag not in INLINE and not node.skipped and any(isinstance(c, str) for c in node.children):
                 slots.setdefault(id(slot), {}).setdefault(text_of(node), []).append((page, id(node)))
     found: list[set[int]] = [set() for _ in trees]
     for texts in slots.values():
