@@ -131,3 +131,15 @@ def test_average_records(spark):
 def test_fail_mode_stops_on_a_bad_record(spark, small_tables):
     with pytest.raises(ValueError, match="undecodable reading"):
         read_readings(spark, small_tables, on_error="fail")
+
+
+def test_text_around_or_after_the_object_is_malformed(spark):
+    # Made-up payloads, deliberately malformed.
+    cases = {'{"id":"1","voltage":2.5} trailing': "malformed_json", '{"id":"1"} {"id":"2"}': "malformed_json",
+             '{"id":"1"},{"id":"2"}': "malformed_json", "{'id':'1'}": "malformed_json", '{"id":"1","voltage":NaN}': "malformed_json",
+             "": "malformed_json", '{"id":"1","voltage":"3.4\\n"}': "bad_number", '{"id":"1","voltage":"NaN"}': None}
+    rows = spark.createDataFrame([(0, i, v) for i, v in enumerate(cases)], "part_id int, seq long, value string")
+    assert {r.value: r.reason for r in C.decode_readings(rows).collect()} == cases
+    average = '{"average":1.5,"start":0,"end":300000}'
+    rows = spark.createDataFrame([(average,), (average + " x",), (average + "," + average,)], "value string")
+    assert [r.good for r in C.decode_averages(rows).collect()] == [True, False, False]

@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from voltline.schemas import READING_COLUMNS, READING_JSON
 
 # Text accepted as a number when a sensor sends it as a JSON string: a decimal
 # literal with optional sign, fraction and exponent, or NaN / Infinity.
-NUMBER_TEXT = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+NUMBER_TEXT = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 # Reasons a raw reading record cannot be decoded, in the order they are tested.
 NULL_VALUE = "null_value"
@@ -40,6 +41,17 @@ def bind_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
+def _only_object(value: Column, schema: T.StructType) -> Column:
+    """The one JSON object that ``value`` consists of, or null.
+
+    Read as the only element of an array, as the parser would otherwise ignore
+    whatever follows the first object.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    found = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema), strict)
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+
+
 def _lenient_number(text: Column) -> Column:
     """Absent or null -> 0.0; number or numeric text -> double; anything else -> null."""
     return (F.when(text.isNull(), F.lit(0.0))
@@ -65,12 +77,11 @@ def decode_readings(topic: DataFrame) -> DataFrame:
     temperature and voltage are each absent, null, a number, or text holding a
     number, NaN or Infinity; absent or null numbers become 0.0.
     """
-    parsed = F.from_json("value", READING_JSON, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    df = bind_once(topic, "_j", parsed)
+    df = bind_once(topic, "_j", _only_object(F.col("value"), READING_JSON))
     temperature = _lenient_number(F.col("_j.temperature"))
     voltage = _lenient_number(F.col("_j.voltage"))
     reason = (F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
-              .when(F.col("_j").isNull() | F.col("_j._corrupt_record").isNotNull(), F.lit(MALFORMED_JSON))
+              .when(F.col("_j").isNull(), F.lit(MALFORMED_JSON))
               .when(F.col("_j.id").isNull() | _non_scalar_id(F.col("value"), F.col("_j.id")), F.lit(MISSING_ID))
               .when(temperature.isNull() | voltage.isNull(), F.lit(BAD_NUMBER)))
     return (df.withColumn("id", F.col("_j.id"))
@@ -147,7 +158,10 @@ def decode_averages(topic: DataFrame, nan_as_text: bool = False) -> DataFrame:
     With ``nan_as_text`` an average written as the text "NaN" or "Infinity"
     (how JSON encoders write those doubles) is accepted too.
     """
-    df = bind_once(topic, "_v", F.try_parse_json("value"))
+    # The variant parser ignores what follows the first value, so the text is read as the only element of an array.
+    df = bind_once(topic, "_v", F.try_variant_get(F.when(
+        F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))), "$[1]", "variant").isNull(),
+        F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))), "$[0]", "variant"))
 
     def field_type(name: str) -> Column:
         return F.coalesce(F.schema_of_variant(F.variant_get("_v", f"$.{name}", "variant")), F.lit(""))

@@ -80,7 +80,7 @@ def decode_and_divert(spark: SparkSession, tables_dir: str, run: str,
         *READING_COLUMNS, F.when(bad, F.col("value")).alias("value"), "reason",
         F.when(bad, F.lit("quarantined")).otherwise(F.lit("decoded")).alias("status")))
     rows.write.mode("errorifexists").partitionBy("status").parquet(f"{run}/decoded")
-    written = spark.read.parquet(f"{run}/decoded")
+    written = spark.read.schema(rows.schema).parquet(f"{run}/decoded")  # no rows leave no file to infer it from
     good = written.filter(F.col("status") == "decoded").select(*READING_COLUMNS)
     quarantined = written.filter(F.col("status") == "quarantined").select(
         "part_id", "seq", "ts", "key", "value", "reason")
@@ -95,7 +95,7 @@ def decode_and_divert(spark: SparkSession, tables_dir: str, run: str,
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet and continue from the written table (cuts lineage)."""
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_lines(df: DataFrame, path: str, column: str = "line") -> None:

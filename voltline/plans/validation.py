@@ -46,7 +46,7 @@ def split_valid_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
         *READING_COLUMNS, branch_label(F.col("allowed_value").isNotNull()).alias("branch"))
     run = new_run(spark, "split_valid_invalid")
     labelled.write.mode("errorifexists").partitionBy("branch").parquet(f"{run}/branches")
-    return spark.read.parquet(f"{run}/branches").select(*READING_COLUMNS, "branch")
+    return spark.read.schema(labelled.schema).parquet(f"{run}/branches").select(*READING_COLUMNS, "branch")
 
 
 def log_valid_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ READING_JSON = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("temperature", T.StringType()),
     T.StructField("voltage", T.StringType()),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
 
 AVERAGE_JSON = T.StructType([
