@@ -61,7 +61,11 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def repeated_phrases(rows: DataFrame, length: int) -> DataFrame:
-    """Phrases whose continuation occurs elsewhere: row, first, last (starts), and whether all their strings repeat."""
+    """Phrases whose continuation occurs elsewhere: row, first and last start, whole and open.
+
+    All strings of a `whole` phrase repeat. Those of an `open` one must be compared, as other phrases continue alike; of
+    equal phrases one stands for all.
+    """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, bounds in text_chunks(batch["text"]):
@@ -74,11 +78,12 @@ def repeated_phrases(rows: DataFrame, length: int) -> DataFrame:
                     "row": batch["row"].take(pa.array(row + document)), "first": (first - bounds[document]).astype(np.int32),
                     "last": (last - bounds[document]).astype(np.int32)})
 
-    same = Window.partitionBy("after")
+    same, equal = Window.partitionBy("after"), Window.partitionBy("after", "phrase")
     return (rows.mapInArrow(parse, "after long, phrase long, row long, first int, last int")
-            .select("row", "first", "last", F.count("*").over(same).alias("n"), F.min("phrase").over(same).alias("low"),
-                    F.max("phrase").over(same).alias("high"))
-            .filter("n > 1").select("row", "first", "last", (F.col("low") == F.col("high")).alias("whole")))
+            .select("row", "first", "last", (F.min("phrase").over(same) != F.max("phrase").over(same)).alias("mixed"),
+                    (F.count("*").over(equal) > 1).alias("whole"),
+                    F.row_number().over(equal.orderBy("row", "first")).alias("nth"))
+            .select("row", "first", "last", "whole", (F.col("mixed") & (F.col("nth") == 1)).alias("open")).filter("whole or open"))
 
 
 def repeated_strings(rows: DataFrame, open_phrases: DataFrame, length: int) -> DataFrame:
@@ -112,7 +117,7 @@ def remove_repeated_passages(documents: DataFrame, folder: str, length: int = LE
     """
     rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     found = materialize(repeated_phrases(rows.select("row", "text"), length), f"{folder}/phrases")
-    strings = materialize(repeated_strings(rows.select("row", "text"), found.filter("not whole").distinct(), length), f"{folder}/strings")
+    strings = materialize(repeated_strings(rows.select("row", "text"), found.filter("open"), length), f"{folder}/strings")
     spans = (found.filter("whole").select("row", "first", "last")
              .union(strings.select("row", F.col("start").alias("first"), F.col("start").alias("last")))
              .groupBy("row").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last")))
