@@ -1,25 +1,26 @@
 """Group documents whose sets of word shingles are nearly equal (an n-gram Jaccard join).
 
-All sets are ordered by one hash, and the first tokens of a set are its prefix. Similar sets share a token of a minimal
+A set that hardly shares its tokens with any other set cannot have a link, so the tokens that occur in several sets are
+counted first. Most sets go here, and the counts bound what any two of the others can share.
+
+The rest are ordered by one hash, and the first tokens of a set are its prefix. Similar sets share a token of a minimal
 prefix. Here prefixes are extended, so similar sets share many of their tokens, and a pair only becomes a candidate if
 it shares a combination of k prefix tokens. That keeps documents apart that merely quote the same passage, whose few
 common tokens are frequent. Small sets, which are all prefix, need fewer common tokens, down to a single one. Candidates
 are verified on whole sets.
 
-In a token's list, up to `ALL_PAIRS` documents are paired with each other. Longer lists belong to large families of
-copies, where most pairs would say the same. There each document is paired with its neighbours in an order that brings
-similar sets together (by the least hashes of their tokens). Then those outside a list's largest group are tried again in
-new orders, until hardly any pair tried in a round is a link. So links are complete in families of up to `ALL_PAIRS`
-texts; in larger ones a text that few others resemble may stay alone.
+A token's list may belong to a large family of copies, where most pairs would say the same. So each document is first
+paired with its neighbours only, in orders that bring similar sets together (by the least hashes of their tokens). What
+links connect becomes a group. When few new links turn up, all pairs that are still in different groups are tried.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltline.llm.hashing import mix, sequence_hashes, signed, text_chunks, word_hashes
@@ -29,8 +30,7 @@ SHINGLE = 5  # words
 SIMILARITY = 80  # per cent of the union that two sets must share
 PREFIX = 32  # tokens of a set's extended prefix
 COMBINATION = 0.4  # share of the smaller prefix that a pair must have in common to become a candidate
-ALL_PAIRS = 24
-YIELD = 1000  # pairs tried for each link found at which the search ends
+YIELD = 20  # pairs of neighbours tried for each link found at which all remaining pairs are tried instead
 NEIGHBOURS = 8  # documents after it in a list's order with which a document is paired
 
 
@@ -57,6 +57,45 @@ def similar(a: bytes, b: bytes, similarity: int = SIMILARITY) -> bool:
     return 100 * both >= similarity * (len(left) + len(right) - both)
 
 
+def set_key(tokens: np.ndarray) -> int:
+    """The hash of a whole set; 0 for an empty one."""
+    return int(signed(np.array([np.bitwise_xor.reduce(mix(tokens))]))[0]) if len(tokens) else 0
+
+
+def shared_tokens(documents: DataFrame, length: int = SHINGLE) -> DataFrame:
+    """How many tokens of each distinct set occur in other sets too: set, shared.
+
+    Within a chunk of text, a token sends on the first and last set that hold it; the sets between are counted at once.
+    So the rows of a very frequent token are bounded by the number of chunks.
+    """
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, found in shingle_sets(batch["text"], length):
+                sets = {set_key(s): s for s in found if len(s)}
+                if not sets:
+                    continue
+                keys = np.fromiter(sets, np.int64, len(sets))
+                token = np.concatenate(list(sets.values()))
+                owner = np.repeat(np.arange(len(keys)), [len(s) for s in sets.values()])
+                order = np.argsort(token, kind="stable")
+                token, owner = token[order], owner[order]
+                new = np.concatenate([[True], token[1:] != token[:-1], [True]])
+                sent = new[:-1] | new[1:]
+                counted = np.bincount(owner[~sent], minlength=len(keys))
+                yield pa.record_batch({
+                    "token": np.concatenate([signed(token[sent]), keys]), "set": np.concatenate([keys[owner[sent]], keys]),
+                    "counted": np.concatenate([np.full(sent.sum(), -1), counted])})
+
+    holders = Window.partitionBy("token")
+    several = (F.min("set").over(holders) != F.max("set").over(holders)).cast("long")
+    # Every chunk that holds a copy of a set counts all its shared tokens, and sends one row with `counted`.
+    return (documents.select("text").mapInArrow(rows, "token long, set long, counted long")
+            .select("set", "counted", several.alias("several")).filter("several > 0 or counted >= 0").groupBy("set")
+            .agg(F.sum(F.when(F.col("counted") < 0, F.col("several")).otherwise(F.col("counted"))).alias("total"),
+                 F.count_if(F.col("counted") >= 0).alias("chunks"))
+            .select("set", F.ceil(F.col("total") / F.col("chunks")).alias("shared")))
+
+
 def document_sets(documents: DataFrame, length: int = SHINGLE) -> DataFrame:
     """doc_id, set (a hash of the whole set), n, prefix and the packed set of every row that has words."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,9 +103,8 @@ def document_sets(documents: DataFrame, length: int = SHINGLE) -> DataFrame:
             for row, found in shingle_sets(batch["text"], length):
                 # Packed hashes hold 32 bits: two sets of 20,000 shingles share 0.1 more than they should, on average.
                 packed = [np.unique((s >> np.uint64(32)).astype(np.uint32)) for s in found]
-                keys = np.array([int(np.bitwise_xor.reduce(mix(s))) if len(s) else 0 for s in found], np.uint64)
                 yield pa.record_batch({
-                    "doc_id": batch["doc_id"].slice(row, len(found)), "set": signed(keys), "n": np.array([len(s) for s in found], np.int64),
+                    "doc_id": batch["doc_id"].slice(row, len(found)), "set": np.array([set_key(s) for s in found], np.int64), "n": np.array([len(s) for s in found], np.int64),
                     "prefix": pa.array([signed(mix(s[:PREFIX])) for s in found], pa.list_(pa.int64())),
                     "packed": pa.array([p.tobytes() for p in packed], pa.binary())})
 
@@ -74,45 +112,50 @@ def document_sets(documents: DataFrame, length: int = SHINGLE) -> DataFrame:
         sets, "doc_id long, set long, n long, prefix array<long>, packed binary")
 
 
-def candidate_pairs(index: DataFrame, turn: int, similarity: int = SIMILARITY) -> DataFrame:
-    """Pairs (a, b) of different groups that share enough prefix tokens, from rows of token, id, n, group and rank.
+def can_link(a: dict[str, np.ndarray | Column], b: dict[str, np.ndarray | Column], least: Callable, similarity: int):
+    """Whether sets of n tokens, of which others hold `shared`, may be similar enough, and are in different groups."""
+    return (a["group"] != b["group"]) & ((100 + similarity) * least(a["shared"], b["shared"]) >= similarity * (a["n"] + b["n"]))
 
-    Rows are ranged by token and id, so a very frequent token's list is split over many tasks. From the second turn on
-    only long lists are tried again, in new orders, as short ones have been tried in full.
+
+def neighbour_pairs(index: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """Pairs (a, b, less) of documents near each other in a token's list, once for each list, less being the smaller n.
+
+    Rows are ranged by token and rank, so a very frequent token's list is split over many tasks.
     """
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            token, node, n, group, rank = (batch[c].to_numpy() for c in ("token", "id", "n", "group", "rank"))
-            cuts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1], [True]]))
-            sizes = np.diff(cuts)
-            left, right = [], []
-            if turn == 0:
-                for size in range(2, ALL_PAIRS + 1):
-                    starts = cuts[:-1][sizes == size]
-                    for i in range(size if len(starts) else 0):
-                        for j in range(i + 1, size):
-                            left.append(starts + i)
-                            right.append(starts + j)
-            for start, size in zip(cuts[:-1][sizes > ALL_PAIRS], sizes[sizes > ALL_PAIRS]):
-                place = start + np.lexsort((node[start : start + size], rank[start : start + size]))
-                # Later turns look for those that the list's largest group has not taken in yet.
-                named, member, members = np.unique(group[place], return_inverse=True, return_counts=True)
-                outside = np.flatnonzero(member != members.argmax()) if turn else np.arange(size)
-                for step in range(1, min(NEIGHBOURS, size - 1) + 1):
-                    left.append(place[outside])
-                    right.append(place[(outside + step) % size])
-                    if turn:
-                        left.append(place[outside])
-                        right.append(place[outside - step])
-            a, b = (np.concatenate(x) if x else np.zeros(0, int) for x in (left, right))
-            less, more = np.minimum(n[a], n[b]), np.maximum(n[a], n[b])
-            fit = (group[a] != group[b]) & (100 * less >= similarity * more)
-            a, b, less = a[fit], b[fit], less[fit]
-            yield pa.record_batch({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b]), "less": less})
-
-    return (index.repartitionByRange("token", "id").sortWithinPartitions("token", "id")
-            .mapInArrow(pairs, "a long, b long, less long").groupBy("a", "b").agg(F.count("*").alias("common"), F.first("less").alias("less"))
-            .filter(F.col("common") >= COMBINATION * F.least(F.col("less"), F.lit(PREFIX))).select("a", "b"))
+            rows = {c: batch[c].to_numpy() for c in ("token", "id", "n", "shared", "group")}
+            for step in range(1, min(NEIGHBOURS, batch.num_rows - 1) + 1):
+                a, b = ({c: x[part] for c, x in rows.items()} for part in (slice(None, -step), slice(step, None)))
+                fit = (a["token"] == b["token"]) & can_link(a, b, np.minimum, similarity)
+                yield pa.record_batch({"a": np.minimum(a["id"], b["id"])[fit], "b": np.maximum(a["id"], b["id"])[fit],
+                                       "less": np.minimum(a["n"], b["n"])[fit]})
+
+    return (index.repartitionByRange("token", "rank", "id").sortWithinPartitions("token", "rank", "id")
+            .mapInArrow(pairs, "a long, b long, less long"))
+
+
+def remaining_pairs(index: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """As `neighbour_pairs`, but all pairs of a list that are in different groups.
+
+    One of the two is always outside the list's largest group, so only such documents are joined with the whole list.
+    """
+    largest = index.groupBy("token", "group").count().groupBy("token").agg(
+        F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups")).filter("groups > 1")
+    columns = ["token", "id", "n", "shared", "group"]
+    listed = index.select(columns).join(largest, "token")
+    outside = listed.filter("group != largest").select(columns).alias("x")
+    x, y = ({c: F.col(f"{side}.{c}") for c in columns} for side in "xy")
+    # A pair of two documents outside the largest group is taken from one side only.
+    once = (y["group"] == F.col("y.largest")) | (x["id"] < y["id"])
+    return (outside.join(listed.alias("y"), (x["token"] == y["token"]) & once & can_link(x, y, F.least, similarity))
+            .select(F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b"), F.least(x["n"], y["n"]).alias("less")))
+
+
+def candidates(pairs: DataFrame, share: float) -> DataFrame:
+    """The pairs (a, b) met in the lists of at least this share of their prefix tokens."""
+    return (pairs.groupBy("a", "b").agg(F.count("*").alias("common"), F.first("less").alias("less"))
+            .filter(F.col("common") >= share * F.least(F.col("less"), F.lit(PREFIX))).select("a", "b"))
 
 
 def connected(links: DataFrame, folder: str) -> DataFrame:
@@ -165,9 +208,12 @@ def group_near_duplicates(documents: DataFrame, folder: str, similarity: int = S
     connect their groups. `folder` is a new folder in shared storage for intermediate tables.
     """
     sets = materialize(document_sets(documents, length), f"{folder}/sets")
+    shared = shared_tokens(documents, length)
     # Equal sets are one node, named by its smallest document.
-    nodes = materialize(sets.filter("n > 0 and doc_id is not null").groupBy("set", "n").agg(
-        F.min("doc_id").alias("id"), F.min("prefix").alias("prefix")), f"{folder}/nodes")
+    named = materialize(sets.filter("n > 0 and doc_id is not null").groupBy("set", "n").agg(F.min("doc_id").alias("id"))
+                        .join(shared, "set", "left").fillna(0, ["shared"]), f"{folder}/named")
+    nodes = materialize(sets.select(F.col("doc_id").alias("id"), "set", "n", "prefix").join(
+        named.filter(F.col("shared") * 100 >= F.col("n") * similarity), ["id", "set", "n"]).dropDuplicates(["id", "set", "n"]), f"{folder}/nodes")
 
     def least(seed: int) -> Column:
         return F.array_min(F.transform("prefix", lambda token: F.xxhash64(token, F.lit(seed))))
@@ -180,26 +226,28 @@ def group_near_duplicates(documents: DataFrame, folder: str, similarity: int = S
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
     links = None
-    groups = nodes.select("id", F.col("id").alias("group"))
-    turn = 0
+    groups = nodes.select("id", F.col("id").alias("group")).distinct()
+    turn, last = 0, False
     while True:
         rank = least(2 * turn).bitwiseAND(-1 << 32).bitwiseOR(F.shiftrightunsigned(least(2 * turn + 1), 32))
-        index = nodes.select("id", "n", "prefix", rank.alias("rank")).join(groups, "id").select(
-            F.explode("prefix").alias("token"), "id", "n", "group", "rank")
-        pairs = materialize(candidate_pairs(index, turn, similarity), f"{folder}/pairs-{turn}")
+        index = nodes.select("id", "n", "shared", "prefix", rank.alias("rank")).join(groups, "id").select(
+            F.explode("prefix").alias("token"), "id", "n", "shared", "group", "rank")
+        # Neighbours meet in some of their common lists only.
+        tried = candidates(remaining_pairs(index, similarity), COMBINATION) if last else candidates(neighbour_pairs(index, similarity), 0)
+        pairs = materialize(tried, f"{folder}/pairs-{turn}")
         wanted = packed.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
         found = materialize(
             pairs.join(wanted.toDF("a", "left"), "a").join(wanted.toDF("b", "right"), "b")
             .select("a", "b", "left", "right").mapInArrow(verified, "a long, b long"), f"{folder}/links-{turn}")
         n = found.count()
-        if not n:
+        if n:
+            links = found if links is None else links.union(found)
+            joined = connected(links, f"{folder}/groups-{turn}")
+            groups = nodes.select("id").distinct().join(joined, "id", "left").select("id", F.coalesce("group", "id").alias("group"))
+        if last:
             break
-        links = found if links is None else links.union(found)
-        joined = connected(links, f"{folder}/groups-{turn}")
-        groups = nodes.select("id").join(joined, "id", "left").select("id", F.coalesce("group", "id").alias("group"))
+        last = n * YIELD <= pairs.count()
         turn += 1
-        if n * YIELD < pairs.count():
-            break
-    named = nodes.select("set", "n", "id").join(groups, "id").select("set", "n", "group")
-    return (sets.select("doc_id", "set", "n").join(named, ["set", "n"], "left")
+    grouped = named.join(groups, "id", "left").select("set", "n", F.coalesce("group", "id").alias("group"))
+    return (sets.select("doc_id", "set", "n").join(grouped, ["set", "n"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("group", "doc_id").alias("component_id")))
