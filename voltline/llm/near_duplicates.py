@@ -10,8 +10,8 @@ common tokens are frequent. Small sets, which are all prefix, need fewer common
 are verified on whole sets.
 
 A token's list may belong to a large family of copies, where most pairs would say the same. So each document is first
-paired with its neighbours only, in orders that bring similar sets together (by the least hashes of their tokens). What
-links connect becomes a group. When few new links turn up, all pairs that are still in different groups are tried.
+paired with its neighbours only, in an order that brings similar sets together (by the least hash of their tokens, another
+hash for each list). What links connect becomes a group. Then all pairs that are still in different groups are tried.
 """
 
 from __future__ import annotations
@@ -30,8 +30,7 @@ SHINGLE = 5  # words
 SIMILARITY = 80  # per cent of the union that two sets must share
 PREFIX = 32  # tokens of a set's extended prefix
 COMBINATION = 0.4  # share of the smaller prefix that a pair must have in common to become a candidate
-YIELD = 20  # pairs of neighbours tried for each link found at which all remaining pairs are tried instead
-NEIGHBOURS = 8  # documents after it in a list's order with which a document is paired
+NEIGHBOURS = 3  # documents after it in a list's order with which a document is paired
 
 
 def shingle_sets(texts: pa.Array, length: int = SHINGLE) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -118,7 +117,7 @@ def can_link(a: dict[str, np.ndarray | Column], b: dict[str, np.ndarray | Column
 
 
 def neighbour_pairs(index: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """Pairs (a, b, less) of documents near each other in a token's list, once for each list, less being the smaller n.
+    """Pairs (a, b) of documents near each other in a token's list, once for each list.
 
     Rows are ranged by token and rank, so a very frequent token's list is split over many tasks.
     """
@@ -128,15 +127,14 @@ def neighbour_pairs(index: DataFrame, similarity: int = SIMILARITY) -> DataFrame
             for step in range(1, min(NEIGHBOURS, batch.num_rows - 1) + 1):
                 a, b = ({c: x[part] for c, x in rows.items()} for part in (slice(None, -step), slice(step, None)))
                 fit = (a["token"] == b["token"]) & can_link(a, b, np.minimum, similarity)
-                yield pa.record_batch({"a": np.minimum(a["id"], b["id"])[fit], "b": np.maximum(a["id"], b["id"])[fit],
-                                       "less": np.minimum(a["n"], b["n"])[fit]})
+                yield pa.record_batch({"a": np.minimum(a["id"], b["id"])[fit], "b": np.maximum(a["id"], b["id"])[fit]})
 
     return (index.repartitionByRange("token", "rank", "id").sortWithinPartitions("token", "rank", "id")
-            .mapInArrow(pairs, "a long, b long, less long"))
+            .mapInArrow(pairs, "a long, b long"))
 
 
 def remaining_pairs(index: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """As `neighbour_pairs`, but all pairs of a list that are in different groups.
+    """All pairs (a, b, less) of a token's list that are in different groups, once for each list; less is the smaller n.
 
     One of the two is always outside the list's largest group, so only such documents are joined with the whole list.
     """
@@ -152,10 +150,10 @@ def remaining_pairs(index: DataFrame, similarity: int = SIMILARITY) -> DataFrame
             .select(F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b"), F.least(x["n"], y["n"]).alias("less")))
 
 
-def candidates(pairs: DataFrame, share: float) -> DataFrame:
-    """The pairs (a, b) met in the lists of at least this share of their prefix tokens."""
+def candidates(pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) that share a large enough combination of prefix tokens."""
     return (pairs.groupBy("a", "b").agg(F.count("*").alias("common"), F.first("less").alias("less"))
-            .filter(F.col("common") >= share * F.least(F.col("less"), F.lit(PREFIX))).select("a", "b"))
+            .filter(F.col("common") >= COMBINATION * F.least(F.col("less"), F.lit(PREFIX))).select("a", "b"))
 
 
 def connected(links: DataFrame, folder: str) -> DataFrame:
@@ -215,9 +213,6 @@ def group_near_duplicates(documents: DataFrame, folder: str, similarity: int = S
     nodes = materialize(sets.select(F.col("doc_id").alias("id"), "set", "n", "prefix").join(
         named.filter(F.col("shared") * 100 >= F.col("n") * similarity), ["id", "set", "n"]).dropDuplicates(["id", "set", "n"]), f"{folder}/nodes")
 
-    def least(seed: int) -> Column:
-        return F.array_min(F.transform("prefix", lambda token: F.xxhash64(token, F.lit(seed))))
-
     packed = sets.select(F.col("doc_id").alias("id"), "packed")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,29 +220,22 @@ def group_near_duplicates(documents: DataFrame, folder: str, similarity: int = S
             same = [similar(a, b, similarity) for a, b in zip(batch["left"].to_pylist(), batch["right"].to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    links = None
-    groups = nodes.select("id", F.col("id").alias("group")).distinct()
-    turn, last = 0, False
-    while True:
-        rank = least(2 * turn).bitwiseAND(-1 << 32).bitwiseOR(F.shiftrightunsigned(least(2 * turn + 1), 32))
-        index = nodes.select("id", "n", "shared", "prefix", rank.alias("rank")).join(groups, "id").select(
-            F.explode("prefix").alias("token"), "id", "n", "shared", "group", "rank")
-        # Neighbours meet in some of their common lists only.
-        tried = candidates(remaining_pairs(index, similarity), COMBINATION) if last else candidates(neighbour_pairs(index, similarity), 0)
-        pairs = materialize(tried, f"{folder}/pairs-{turn}")
+    def links(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = materialize(pairs, f"{folder}/{name}-pairs")
         wanted = packed.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
-        found = materialize(
-            pairs.join(wanted.toDF("a", "left"), "a").join(wanted.toDF("b", "right"), "b")
-            .select("a", "b", "left", "right").mapInArrow(verified, "a long, b long"), f"{folder}/links-{turn}")
-        n = found.count()
-        if n:
-            links = found if links is None else links.union(found)
-            joined = connected(links, f"{folder}/groups-{turn}")
-            groups = nodes.select("id").distinct().join(joined, "id", "left").select("id", F.coalesce("group", "id").alias("group"))
-        if last:
-            break
-        last = n * YIELD <= pairs.count()
-        turn += 1
-    grouped = named.join(groups, "id", "left").select("set", "n", F.coalesce("group", "id").alias("group"))
-    return (sets.select("doc_id", "set", "n").join(grouped, ["set", "n"], "left")
+        return materialize(pairs.join(wanted.toDF("a", "left"), "a").join(wanted.toDF("b", "right"), "b")
+                           .select("a", "b", "left", "right").mapInArrow(verified, "a long, b long"), f"{folder}/{name}-links")
+
+    def grouped(found: DataFrame, name: str) -> DataFrame:
+        return (nodes.select("id").distinct().join(connected(found, f"{folder}/{name}-groups"), "id", "left")
+                .select("id", F.coalesce("group", "id").alias("group")))
+
+    index = nodes.select("id", "n", "shared", "prefix", F.explode("prefix").alias("token"))
+    rank = F.array_min(F.transform("prefix", lambda other: F.xxhash64(other, "token")))
+    near = links(neighbour_pairs(index.select("token", "id", "n", "shared", F.col("id").alias("group"), rank.alias("rank")),
+                                 similarity).distinct(), "near")
+    remaining = remaining_pairs(index.drop("prefix").join(grouped(near, "near"), "id"), similarity)
+    groups = grouped(near.union(links(candidates(remaining), "remaining")), "all")
+    named = named.join(groups, "id", "left").select("set", "n", F.coalesce("group", "id").alias("group"))
+    return (sets.select("doc_id", "set", "n").join(named, ["set", "n"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("group", "doc_id").alias("component_id")))
