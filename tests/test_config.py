@@ -12,8 +12,15 @@ def test_byte_sizes():
 
 def test_small_inputs_get_one_partition_per_core(spark):
     df = spark.range(100)
-    cores = spark.sparkContext.defaultParallelism
-    assert partition_count(df) == min(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert partition_count(df) == spark.sparkContext.defaultParallelism
+
+
+def test_partitions_stay_bounded_whatever_the_shuffle_setting(spark):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    try:
+        assert partition_count(spark.range(100_000)) == 782  # 800,000 bytes, 1 kB each
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 
 def test_every_job_is_runnable_by_name():

@@ -11,9 +11,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from voltline.plans import allowlist, average_topic, averages, publishing, readings, validation
+from voltline.plans import allowlist, average_topic, averages, fleet, publishing, readings, validation
 
-MODULES = (readings, averages, allowlist, validation, average_topic, publishing)
+MODULES = (readings, averages, allowlist, validation, average_topic, publishing, fleet)
 
 
 def jobs() -> dict:

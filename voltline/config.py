@@ -55,24 +55,27 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/voltline-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+_UNKNOWN_SIZE = 1 << 62  # sizes from here on are the optimizer's stand-in for an unknown one
+
+
 def partition_count(df) -> int:
     """Partitions for an explicit repartition of ``df``: about one per advisory size.
 
-    Uses the optimizer's size estimate of ``df`` and the adaptive advisory
-    partition size, bounded below by the cores and above by
-    ``spark.sql.shuffle.partitions`` (the cluster's setting for large inputs).
+    Uses the sizes of the tables that ``df`` reads (an estimate of a join would
+    multiply those of its sides) and the adaptive advisory
+    partition size, and at least one per core. There is no upper bound, so
+    partitions do not grow with the data. Rows that come from no table have no
+    known size and get ``spark.sql.shuffle.partitions``.
     An explicit count is needed where the hash partitioning must survive a
     checkpoint, and adaptive execution does not coalesce such a repartition.
     """
     spark = df.sparkSession
-    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    floor_ = min(ceiling, spark.sparkContext.defaultParallelism)
     target = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
-    try:
-        estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # no estimate available: use the configured count
-        return ceiling
-    return max(floor_, min(ceiling, -(-estimate // max(target, 1))))
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    if max(sizes) >= _UNKNOWN_SIZE:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, -(-sum(sizes) // max(target, 1)))
 
 
 def _bytes(text: str) -> int:

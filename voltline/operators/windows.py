@@ -13,7 +13,7 @@ partition in one task (see ``operators.scan``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltline.config import partition_count
@@ -68,7 +68,7 @@ def with_stream_time(readings: DataFrame, offsets_per_bucket: int = OFFSETS_PER_
 def counted_and_late(readings: DataFrame, size_s: int = WINDOW_SECONDS, advance_s: int = ADVANCE_SECONDS,
                      offsets_per_bucket: int = OFFSETS_PER_BUCKET) -> DataFrame:
     """Keyed readings assigned to windows, with ``counted`` false where the window had closed."""
-    keyed = readings.filter(F.col("key").isNotNull())
+    keyed = readings.filter(F.col("key").isNotNull()).select("part_id", "seq", "ts", "key", "temperature")
     timed = with_stream_time(keyed, offsets_per_bucket)
     return (assign_windows(timed, size_s, advance_s)
             .withColumn("counted", F.col("window_end") > F.col("stream_time")))
@@ -105,23 +105,34 @@ def average_revisions(readings: DataFrame, size_s: int = WINDOW_SECONDS, advance
                       offsets_per_bucket: int = OFFSETS_PER_BUCKET) -> DataFrame:
     """The revised average of each (key, window) after every reading counted in it.
 
-    Arrival order is (partition, offset). The running sum and count per
-    (key, window) use the bucketed scan with (partition, offset bucket) as
-    buckets, so a busy sensor's window is not one task. Readings are shuffled
-    once on (key, partition, offset bucket) before they are expanded into
-    windows: that partitioning already clusters every (key, window, partition,
-    bucket) group, so the expanded rows are scanned where they are made.
+    Arrival order is (partition, offset). Readings are shuffled once on
+    (key, partition, offset bucket), before they are expanded into windows. What
+    earlier buckets add to a key's windows is gathered into one map per bucket,
+    which holds only the windows of that bucket, and joined to the readings by
+    that same partitioning. So the expanded rows are summed where they are made,
+    and a busy sensor's window is not one task.
     """
-    keyed = readings.filter(F.col("key").isNotNull())
-    bucket = F.expr(f"seq div {int(offsets_per_bucket)}")
-    timed = with_stream_time(keyed, offsets_per_bucket).withColumn("_obucket", bucket)
-    timed = timed.repartition(partition_count(timed), "key", "part_id", "_obucket")
-    rows = assign_windows(timed, size_s, advance_s).filter(F.col("window_end") > F.col("stream_time"))
-    rows = bucketed_running(
-        rows, by=["key", "window_start_ms"], buckets=["part_id", "_obucket"], order=["seq"],
-        aggregates={"_sum": ("sum", F.col("temperature")), "_count": ("sum", F.lit(1))}, materialize=False)
-    return rows.select("part_id", "seq", "key", "window_start_ms", "window_end_ms",
-                       (F.col("_sum") / F.col("_count")).alias("average"))
+    bucket = ["key", "part_id", "_obucket"]
+    keyed = readings.filter(F.col("key").isNotNull()).select("part_id", "seq", "ts", "key", "temperature")
+    timed = with_stream_time(keyed, offsets_per_bucket).withColumn("_obucket", F.expr(f"seq div {int(offsets_per_bucket)}"))
+    timed = timed.repartition(partition_count(timed), *bucket)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return assign_windows(rows, size_s, advance_s).filter(F.col("window_end") > F.col("stream_time"))
+
+    before = Window.partitionBy("key", "window_start_ms").orderBy("part_id", "_obucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (counted(timed).groupBy(*bucket, "window_start_ms")
+               .agg(F.sum("temperature").alias("sum"), F.count(F.lit(1)).alias("count"))
+               .select(*bucket, "window_start_ms", F.struct(F.sum("sum").over(before).alias("sum"),
+                                                            F.sum("count").over(before).alias("count")).alias("_total"))
+               .filter("_total.count is not null").groupBy(*bucket)
+               .agg(F.map_from_entries(F.collect_list(F.struct("window_start_ms", "_total"))).alias("_carried")))
+    so_far = Window.partitionBy(*bucket, "window_start_ms").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = (counted(timed.join(carried, bucket, "left"))
+            .withColumn("_total", F.col("_carried")[F.col("window_start_ms")]).drop("_carried"))
+    total = F.sum("temperature").over(so_far) + F.coalesce("_total.sum", F.lit(0.0))
+    count = F.count(F.lit(1)).over(so_far) + F.coalesce("_total.count", F.lit(0))
+    return rows.select("part_id", "seq", "key", "window_start_ms", "window_end_ms", (total / count).alias("average"))
 
 
 def average_record(average: Column, start_ms: Column, end_ms: Column) -> Column:
