@@ -11,7 +11,8 @@ are verified on whole sets.
 
 A token's list may belong to a large family of copies, where most pairs would say the same. So each document is first
 paired with its neighbours only, in an order that brings similar sets together (by the least hash of their tokens, another
-hash for each list). What links connect becomes a group. Then all pairs that are still in different groups are tried.
+hash for each list), and with the centre of the list, the set with the least of its own. What links connect becomes a group.
+Then all pairs that are still in different groups are tried.
 """
 
 from __future__ import annotations
@@ -133,8 +134,25 @@ def neighbour_pairs(index: DataFrame, similarity: int = SIMILARITY) -> DataFrame
             .mapInArrow(pairs, "a long, b long"))
 
 
+def centre_pairs(index: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """Pairs (a, b) of each document and the centre of its token's list, once for each list.
+
+    The centre is the document of about its size with the least share of tokens of its own. In a family of edited copies
+    that is the one closest to their origin, and so to all others. A list gives one pair a document, whatever its length.
+    """
+    size = F.round(F.log("n") / F.log(F.lit(100 / similarity))).alias("size")
+    listed = index.select("token", size, "id", "n", "shared", "group")
+    centre = F.max_by(F.struct("id", "n", "shared", "group"), F.struct(F.col("shared") / F.col("n"), "id")).alias("centre")
+    both = listed.join(listed.groupBy("token", "size").agg(centre), ["token", "size"])
+    x, y = ({c: F.col(side + c) for c in ("id", "n", "shared", "group")} for side in ("", "centre."))
+    return both.filter(can_link(x, y, F.least, similarity)).select(
+        F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b"))
+
+
 def remaining_pairs(index: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """All pairs (a, b, less) of a token's list that are in different groups, once for each list; less is the smaller n.
+    """All pairs (a, b, less, more) of a token's list that are in different groups, once for each list.
+
+    `less` and `more` are the sizes of the smaller and the larger set.
 
     One of the two is always outside the list's largest group, so only such documents are joined with the whole list.
     """
@@ -147,13 +165,20 @@ def remaining_pairs(index: DataFrame, similarity: int = SIMILARITY) -> DataFrame
     # A pair of two documents outside the largest group is taken from one side only.
     once = (y["group"] == F.col("y.largest")) | (x["id"] < y["id"])
     return (outside.join(listed.alias("y"), (x["token"] == y["token"]) & once & can_link(x, y, F.least, similarity))
-            .select(F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b"), F.least(x["n"], y["n"]).alias("less")))
+            .select(F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b"), F.least(x["n"], y["n"]).alias("less"),
+                    F.greatest(x["n"], y["n"]).alias("more")))
+
 
+def candidates(pairs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """The pairs (a, b) that share a large enough combination of prefix tokens.
 
-def candidates(pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) that share a large enough combination of prefix tokens."""
-    return (pairs.groupBy("a", "b").agg(F.count("*").alias("common"), F.first("less").alias("less"))
-            .filter(F.col("common") >= COMBINATION * F.least(F.col("less"), F.lit(PREFIX))).select("a", "b"))
+    Similar sets have `both` tokens in common or more, so a set of n lacks at most n - both of its prefix in the other one.
+    The prefix that ends first in the order lies within the other's range, so the rest of it is in both prefixes.
+    """
+    both = F.ceil(similarity * (F.col("less") + F.col("more")) / (100 + similarity))
+    certain = F.least(*(F.least(F.col(n), F.lit(PREFIX)) - F.col(n) + both for n in ("less", "more")))
+    return (pairs.groupBy("a", "b").agg(F.count("*").alias("common"), F.first("less").alias("less"), F.first("more").alias("more"))
+            .filter(F.col("common") >= F.greatest(certain, COMBINATION * F.least(F.col("less"), F.lit(PREFIX)))).select("a", "b"))
 
 
 def connected(links: DataFrame, folder: str) -> DataFrame:
@@ -232,10 +257,10 @@ def group_near_duplicates(documents: DataFrame, folder: str, similarity: int = S
 
     index = nodes.select("id", "n", "shared", "prefix", F.explode("prefix").alias("token"))
     rank = F.array_min(F.transform("prefix", lambda other: F.xxhash64(other, "token")))
-    near = links(neighbour_pairs(index.select("token", "id", "n", "shared", F.col("id").alias("group"), rank.alias("rank")),
-                                 similarity).distinct(), "near")
+    alone = index.select("token", "id", "n", "shared", F.col("id").alias("group"), rank.alias("rank"))
+    near = links(neighbour_pairs(alone, similarity).union(centre_pairs(alone, similarity)).distinct(), "near")
     remaining = remaining_pairs(index.drop("prefix").join(grouped(near, "near"), "id"), similarity)
-    groups = grouped(near.union(links(candidates(remaining), "remaining")), "all")
+    groups = grouped(near.union(links(candidates(remaining, similarity), "remaining")), "all")
     named = named.join(groups, "id", "left").select("set", "n", F.coalesce("group", "id").alias("group"))
     return (sets.select("doc_id", "set", "n").join(named, ["set", "n"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("group", "doc_id").alias("component_id")))
