@@ -85,13 +85,16 @@ def decode_and_divert(spark: SparkSession, tables_dir: str, run: str,
     quarantined = written.filter(F.col("status") == "quarantined").select(
         "part_id", "seq", "ts", "key", "value", "reason")
     if on_error == "fail":
-        first = quarantined.select("part_id", "seq", "reason").limit(1).collect()
-        if first:
-            row = first[0]
-            raise ValueError(f"undecodable reading at partition {row.part_id} offset {row.seq}: {row.reason}")
+        require_none(quarantined)
     return good, quarantined
 
 
+def require_none(quarantined: DataFrame) -> None:
+    """Fail if there is a record that could not be decoded, naming one."""
+    for row in quarantined.select("part_id", "seq", "reason").limit(1).collect():
+        raise ValueError(f"undecodable reading at partition {row.part_id} offset {row.seq}: {row.reason}")
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet and continue from the written table (cuts lineage)."""
     df.write.mode("errorifexists").parquet(path)

@@ -22,12 +22,17 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TOPIC).parquet(path)
 
 
-def read_topic_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a topic folder as a stream; each new file is new records."""
+def read_topic_stream(spark: SparkSession, source: str | DataFrame, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of topic records: a topic folder, where each new file is new records, or any stream with their columns.
+
+    A message broker's stream gets these columns from ``from_kafka``.
+    """
+    if isinstance(source, DataFrame):
+        return source.select(*TOPIC.fieldNames())
     reader = spark.readStream.schema(TOPIC)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(source)
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
