@@ -52,7 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token sequences of related documents, as pieces of documents with their ids."""
-    return packing.pack(docs, os.environ["TOKENIZER_DIR"])
+    return packing.pack(docs, os.environ["TOKENIZER_DIR"], new_run(spark, "packing"))
 
 
 STAGES = [

@@ -1,9 +1,11 @@
 """Pack documents into sequences of tokens so that related documents share a sequence.
 
-Every task keeps a BM25 inverted index of the documents it holds. A window starts with the next unused document as its
-seed and is filled with unused neighbours of that seed, best first. Documents are cut where a window is full, and the
-rest opens the next window, so windows have no gaps. What is left at the end of an index is cut into sequences whose
-lengths are powers of two, which need no padding.
+The documents that hold each token are counted over the whole table. Documents are then sorted by their rarest shared
+tokens, so those that agree in them lie together wherever they came from; a token that many documents share is divided by
+the next rarest ones. Every task keeps a BM25 inverted index of a run of neighbours in that order. A window starts with the
+next unused document as its seed and is filled with unused neighbours of that seed, best first. Documents are cut where a
+window is full, and the rest opens the next window, so windows have no gaps. What is left at the end of an index is cut into
+sequences whose lengths are powers of two, which need no padding.
 """
 
 from __future__ import annotations
@@ -11,24 +13,41 @@ from __future__ import annotations
 import os
 from base64 import b64decode
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from voltline.plans.common import materialize
+
 WINDOW = 1024
 END = 0  # id after every document
 SHARD_TOKENS = 4_000_000  # tokens of the documents that share one index; bounds a task's memory
-QUERY_TERMS = 12  # a seed's rarest terms, by which its neighbours are found
+QUERY_TERMS = 12  # a document's rarest terms, by which its neighbours are found
+TERMS = 1 << 16  # token ids
 K1, B = 1.2, 0.75  # BM25
 # Splits a text into the pieces that byte-pair merges never cross.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_WORDS = 1_000_000
 
 
+class KnownWords(dict):
+    """The ids of words that follow a space, as 16-bit numbers, encoded when first asked for."""
+
+    def __init__(self, words: tiktoken.Encoding):
+        self.words = words
+
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = np.array(self.words.encode_ordinary(" " + word), np.uint16).tobytes()
+        return found
+
+
 class WordTokenizer:
     """Ids of a byte-level tokenizer, with a cache of words.
 
@@ -37,11 +56,15 @@ class WordTokenizer:
     """
 
     def __init__(self, folder: str):
+        self.folder = folder
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.words = tiktoken.Encoding("words", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
-        self.whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-        self.known: dict[str, list[int]] = {}
+        self.known = KnownWords(self.words)
+
+    @cached_property
+    def whole(self) -> Tokenizer:
+        return Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
 
     def encode(self, text: str) -> np.ndarray:
         if "<|" in text:
@@ -50,16 +73,9 @@ class WordTokenizer:
             return np.array(self.words.encode_ordinary(text), np.uint16)
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        ids: list[int] = []
-        known, encode = self.known, self.words.encode_ordinary
         first, *rest = text.split(" ")
-        ids += encode(first)
-        for word in rest:
-            found = known.get(word)
-            if found is None:
-                found = known[word] = encode(" " + word)
-            ids += found
-        return np.array(ids, np.uint16)
+        start = np.array(self.words.encode_ordinary(first), np.uint16).tobytes()
+        return np.frombuffer(start + b"".join(map(self.known.__getitem__, rest)), np.uint16)
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -72,21 +88,40 @@ def tokenizer(folder: str) -> WordTokenizer:
     return _tokenizers[folder]
 
 
+@dataclass
+class Corpus:
+    """What BM25 needs to know of the whole table."""
+
+    held: np.ndarray  # documents that hold each token
+    documents: int
+    mean_length: float
+
+    def __post_init__(self):
+        self.rarity = np.log1p((self.documents - self.held + 0.5) / (self.held + 0.5)).astype(np.float32)
+        self.rank = np.empty(TERMS, np.uint16)  # the rarest token first
+        self.rank[np.argsort(self.held, kind="stable")] = np.arange(TERMS)
+
+    def rarest_shared(self, document: np.ndarray) -> bytes:
+        """The ranks of a document's rarest tokens that other documents hold too; sorts as the ranks do."""
+        terms = np.unique(document)
+        return np.sort(self.rank[terms[self.held[terms] > 1]])[:QUERY_TERMS].astype(">u2").tobytes()
+
+
 class Bm25Index:
-    """An inverted index over the token ids of some documents."""
+    """An inverted index over the token ids of some documents, weighted by how rare tokens are in the whole table."""
 
-    def __init__(self, documents: list[np.ndarray]):
+    def __init__(self, documents: list[np.ndarray], corpus: Corpus):
         distinct = [np.unique(d, return_counts=True) for d in documents]
         lengths = np.array([len(d) for d in documents], np.float32)
-        norm = K1 * (1 - B + B * lengths / max(lengths.mean(), 1))
+        norm = K1 * (1 - B + B * lengths / max(corpus.mean_length, 1))
         owner = np.repeat(np.arange(len(documents), dtype=np.int32), [len(t) for t, _ in distinct])
         terms = np.concatenate([t for t, _ in distinct])
         counts = np.concatenate([c for _, c in distinct]).astype(np.float32)
         order = np.argsort(terms, kind="stable")
         self.owner = owner[order]
         weight = counts * (K1 + 1) / (counts + norm[owner])
-        held = np.bincount(terms, minlength=1 << 16)
-        self.rarity = np.log1p((len(documents) - held + 0.5) / (held + 0.5)).astype(np.float32)
+        held = np.bincount(terms, minlength=TERMS)
+        self.rarity = corpus.rarity
         self.weight = (weight * self.rarity[terms])[order]
         self.cuts = np.concatenate([[0], np.cumsum(held)])
         self.held = held
@@ -106,9 +141,9 @@ class Bm25Index:
         return found[np.argsort(-score, kind="stable")]
 
 
-def reading_order(documents: list[np.ndarray], window: int = WINDOW) -> Iterator[int]:
+def reading_order(documents: list[np.ndarray], corpus: Corpus, window: int = WINDOW) -> Iterator[int]:
     """Every document once: each seed is followed by unused neighbours until its window is full."""
-    index = Bm25Index(documents)
+    index = Bm25Index(documents, corpus)
     unused = np.ones(len(documents), bool)
     room = window
     for seed in range(len(documents)):
@@ -147,24 +182,63 @@ def sequences(lengths: list[int], window: int = WINDOW) -> Iterator[tuple[int, i
                 size = window if left >= window else 1 << max(left.bit_length() - 1, 0)
 
 
-def pack(documents: DataFrame, tokenizer_dir: str, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
+def encode(documents: DataFrame, tokenizer_dir: str) -> DataFrame:
+    """Every row's doc_id, its tokens as 16-bit ids with an end token, their number, and its place in the table."""
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = tokenizer(tokenizer_dir)
+        place = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            tokens = [np.append(encoder.encode(text.as_py() or ""), np.uint16(END)) for text in batch["text"]]
+            yield pa.record_batch({"doc_id": batch["doc_id"].cast(pa.int64()), "tokens": pa.array([t.tobytes() for t in tokens], pa.binary()),
+                                   "n": np.array([len(t) for t in tokens], np.int64), "place": place + np.arange(len(tokens))})
+            place += len(tokens)
+
+    return documents.select("doc_id", "text").mapInArrow(encoded, "doc_id long, tokens binary, n long, place long")
+
+
+def survey(encoded: DataFrame) -> Corpus:
+    """Count the documents that hold each token, over all documents."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(TERMS, np.int64)
+        for batch in batches:
+            for tokens in batch["tokens"]:
+                held[np.unique(np.frombuffer(tokens.as_buffer(), np.uint16))] += 1
+        found = np.flatnonzero(held)
+        yield pa.record_batch({"term": found.astype(np.int32), "held": held[found]})
+
+    rows = encoded.select("tokens").mapInArrow(count, "term int, held long").groupBy("term").agg(F.sum("held").alias("held")).toArrow()
+    held = np.zeros(TERMS, np.int64)
+    held[rows["term"].to_numpy()] = rows["held"].to_numpy()
+    documents, mean_length = encoded.agg(F.count("*"), F.coalesce(F.avg("n"), F.lit(0.0))).first()
+    return Corpus(held, documents, mean_length)
+
+
+def pack(documents: DataFrame, tokenizer_dir: str, folder: str, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Pack every row of a table with `doc_id` and `text` into sequences of at most `window` tokens (a power of two).
 
     Returns a row for each piece: doc_id, start (the document's tokens before it), length, tokens (its ids), doc_tokens
     (all of the document's, with the end token), sequence_id and offset in the sequence. A null or empty text is a
-    single end token. Repeated rows are packed as often as they occur. Other columns are left out. Documents are packed
-    where they lie, so nothing is shuffled; a sequence's id names the partition and the place in it. A very long
-    document only fills its own windows.
+    single end token. Repeated rows are packed as often as they occur. Other columns are left out. A sequence's id names
+    the partition and the place in it. A very long document only fills its own windows. `folder` is a new folder in
+    shared storage for the token ids.
     """
+    encoded = materialize(encode(documents, tokenizer_dir), folder)
+    shared = documents.sparkSession.sparkContext.broadcast(survey(encoded))
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = [shared.value.rarest_shared(np.frombuffer(t.as_buffer(), np.uint16)) for t in batch["tokens"]]
+            yield batch.append_column("key", pa.array(key, pa.binary()))
+
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer(tokenizer_dir)
+        _tokenizers.clear()  # its memory is needed for the index
         next_id = TaskContext.get().partitionId() << 33
         ids: list[int | None] = []
         tokens: list[np.ndarray] = []
 
         def shard() -> pa.RecordBatch:
             nonlocal next_id
-            order = list(reading_order(tokens, window))
+            order = list(reading_order(tokens, shared.value, window))
             rows = [(ids[order[d]], start, n, tokens[order[d]][start : start + n].astype("<u4").tobytes(), len(tokens[order[d]]),
                      next_id + sequence, offset) for d, start, n, sequence, offset in sequences([len(tokens[i]) for i in order], window)]
             next_id = rows[-1][5] + 1
@@ -174,9 +248,9 @@ def pack(documents: DataFrame, tokenizer_dir: str, window: int = WINDOW, shard_t
 
         held = 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text in zip(batch["doc_id"], batch["tokens"]):
                 ids.append(doc_id.as_py())
-                tokens.append(np.append(encoder.encode(text.as_py() or ""), np.uint16(END)))
+                tokens.append(np.frombuffer(text.as_py(), np.uint16))
                 held += len(tokens[-1])
                 if held >= shard_tokens:
                     yield shard()
@@ -184,5 +258,7 @@ def pack(documents: DataFrame, tokenizer_dir: str, window: int = WINDOW, shard_t
         if ids:
             yield shard()
 
-    return documents.select("doc_id", "text").mapInArrow(
-        packed, "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long")
+    # The place tells copies apart, so that any number of them is spread over partitions.
+    return (encoded.select("doc_id", "tokens", "place").mapInArrow(keyed, "doc_id long, tokens binary, place long, key binary")
+            .repartitionByRange("key", "place").sortWithinPartitions("key", "place").select("doc_id", "tokens").mapInArrow(
+                packed, "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"))

@@ -60,7 +60,7 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document packed into training sequences beside related ones, with a checksum of each piece's ids."""
-    pieces = packing.pack(table(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    pieces = packing.pack(table(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"], new_run(spark, "packed_documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
