@@ -29,12 +29,39 @@ RULES = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
-# Terms that mark spam, adult or gambling sites wherever they stand as words in an address.
-STRICT_TERMS = ("casino", "cheap-pills", "escorts", "hardcore", "link-farm", "porn", "spam-farm", "viagra", "warez", "xxx")
-# Terms that are harmless alone but not in company.
-SOFT_TERMS = ("adult", "bet", "bonus", "cheap", "dating", "discount", "free", "loans", "nude", "pharmacy", "pills", "poker",
-              "replica", "slots", "spam", "win")
+
+
+def compounds(first: str, second: str) -> tuple[str, ...]:
+    """Every word of the first list followed by every word of the second, with a hyphen and without."""
+    return tuple(a + joint + b for a in first.split() for b in second.split() for joint in ("-", ""))
+
+
+# Terms that mark spam, adult or gambling sites wherever they stand as words in an address. Words like "adult" or "slot"
+# have harmless uses too, so they are strict only in company.
+STRICT_TERMS = (
+    *"porn porno pornos porns pornography pornographic pornographie pornografia pornstar pornstars xxx xxxx nsfw x-rated hardcore "
+     "softcore hentai milf milfs bdsm camgirl camgirls blowjob blowjobs creampie gangbang gangbangs handjob handjobs escort-service "
+     "escort-services escort-girl escort-girls escorts callgirl callgirls call-girl call-girls striptease stripteases stripper "
+     "strippers onlyfans upskirt upskirts adults-only erotica erotik erotique erotic-stories".split(),
+    *compounds("adult adults", "x xx cam cams chat chats content contents dating dvd dvds entertainment film films friend "
+               "friendfinder fun game games movie movies photo photos pic pics pictures sex shop shops site sites star stars "
+               "stories store stores toy toys tube video videos web webcam webcams"),
+    *compounds("sex", "cam cams chat chats dating film films movie movies pics shop shops site sites tape tapes toy toys tube video "
+               "videos webcam webcams"),
+    *compounds("nude naked", "cam cams celebs celebrities girl girls men pics photos teens video videos woman women"),
+    *"casino casinos gambling gambler gamblers roulette blackjack baccarat sportsbook sportsbooks bookmaker bookmakers bookie bookies "
+     "jackpot jackpots apuestas tragamonedas gluecksspiel sportwetten slot-machine slot-machines slotmachine slotmachines".split(),
+    *compounds("online free live sports sport football bonus", "bet bets betting casino casinos gambling poker roulette slots wager wagers"),
+    *"viagra cialis levitra xanax tramadol warez keygen keygens cheap-pills diet-pills spam-farm spam-farms link-farm link-farms "
+     "linkfarm linkfarms payday-loan payday-loans".split(),
+)
+# Terms that are harmless alone but not in company, each with its forms.
+SOFT_TERMS = ("adult adults", "bet bets betting bettor bettors", "bonus bonuses", "cheap cheaper cheapest", "crack cracks cracked",
+              "dating", "discount discounts discounted", "erotic", "escort", "free", "loan loans", "lottery lotteries lotto",
+              "naked", "nude nudes nudity", "pharmacy pharmacies", "pill pills", "poker", "replica replicas", "sex sexy sexual",
+              "slot slots", "spam spams spammer spammers spammy", "wager wagers wagering", "win wins winner winners winning")
 SOFT_HITS = 2  # different soft terms that block a page
+JOINTS = str.maketrans("_+.", "---")  # what joins words as a hyphen does
 
 
 def host_of(url: Column) -> Column:
@@ -53,22 +80,22 @@ def rule_fits(host: Column, path: Column, rule: Rule) -> Column:
 
 
 def vocabulary_verdict(strict: Iterable[str], soft: Iterable[str], soft_hits: int):
-    """A vectorised function from address to verdict."""
-    terms = [(t, True) for t in strict] + [(t, False) for t in soft]
+    """A vectorised function from address to verdict. The forms of a soft term, separated by spaces, count as one."""
+    terms = {form: (len(form), False, term) for term in soft for form in term.split()} | {term: (len(term), True, term) for term in strict}
 
     def judge(urls: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton = ahocorasick.Automaton()
-        for term, is_strict in terms:
-            automaton.add_word(term, (term, is_strict))
+        for form, meaning in terms.items():
+            automaton.add_word(form, meaning)
         automaton.make_automaton()
 
         def verdict(url: str | None) -> str:
             if not url or not terms:
                 return "allow"
-            text = url.lower()
+            text = url.lower().replace("%20", "-").translate(JOINTS)
             found = set()
-            for end, (term, is_strict) in automaton.iter(text):
-                start = end - len(term) + 1
+            for end, (length, is_strict, term) in automaton.iter(text):
+                start = end - length + 1
                 if (start and text[start - 1].isalnum()) or text[end + 1 : end + 2].isalnum():
                     continue
                 if is_strict:
