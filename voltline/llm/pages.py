@@ -31,6 +31,8 @@ MARKS = frozenset("ad ads advert advertisement advertising banner breadcrumb bre
                   "consent contentinfo cookie cookies disclaimer footer masthead menu nav navbar navigation newsletter notice "
                   "popup promo promoted promotion related respond search share sharing sidebar signup social sponsor "
                   "sponsored subscribe toolbar widget".split())
+# Before a mark, these words say how a wrapper is laid out, as in "with-sidebar"; the wrapper itself is no such part.
+LAYOUT = frozenset("has have hide hides no show shows with without".split())
 # Elements whose start ends an open element of the given kinds.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -59,6 +61,12 @@ class Node:
         self.below = [self, *(n for c in self.elements for n in c.below)]
 
 
+def marks_of(names: str) -> frozenset:
+    """The marks among lower-case class, id and role values."""
+    words = (_WORD.findall(name) for name in names.split())
+    return MARKS.intersection(w for name in words if LAYOUT.isdisjoint(name) for w in name)
+
+
 class TreeBuilder(HTMLParser):
     """A forgiving parser: unclosed elements end with their parent, stray end tags are ignored."""
 
@@ -80,7 +88,7 @@ class TreeBuilder(HTMLParser):
                     break
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
         hidden = any(k == "hidden" for k, _ in attrs)
-        marks = MARKS.intersection(_WORD.findall(names)) if names else frozenset()
+        marks = marks_of(names) if names else frozenset()
         node = Node(tag, frozenset(marks | {"hidden"}) if hidden else frozenset(marks), tag in ("article", "main") or "main" in names.split())
         self.open[-1].children.append(node)
         if tag not in VOID:
@@ -96,11 +104,31 @@ class TreeBuilder(HTMLParser):
         self.open[-1].children.append(data)
 
 
+def open_wrappers(root: Node) -> None:
+    """Take the marks off elements around the article or main part, if the page has none outside marked elements.
+
+    An article that is itself marked, such as a comment, does not open the part that it is in.
+    """
+    found, stack = [], [(root, ())]
+    while stack:
+        node, around = stack.pop()
+        if node.main and not (node.marks and node.tag == "article"):
+            found.append((node.tag, around))
+        if node.marks and not node.main:
+            around = (*around, node)
+        stack += [(c, around) for c in node.elements if c.tag not in SKIPPED and "hidden" not in c.marks]
+    wanted = [around for tag, around in found if tag == "article"] or [around for _, around in found]
+    if all(wanted):
+        for node in {n for around in wanted for n in around}:
+            node.marks = frozenset()
+
+
 def parse(html: str | None) -> Node:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
     builder.root.measure()
+    open_wrappers(builder.root)
     return builder.root
 
 
