@@ -25,6 +25,8 @@ BEGINNINGS = (4, 5, 6, 7)  # bytes of a word's beginning that are terms of their
 FACTORS = 4
 SMOOTHING = 4.0  # documents of average toxicity added to each term's counts
 LEANING = 6.0  # standard deviations by which a term must exceed the average share of toxic documents before it speaks
+ALIKE = 0.8  # share of all terms of two documents that both hold, from which they are near copies
+SKETCH = 32  # smallest hashes compared before the whole sets of terms
 LETTERS = np.ones(256, bool)
 LETTERS[[*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = False
 
@@ -77,17 +79,38 @@ def logistic(x: float) -> float:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def without_near_copies(documents: list[np.ndarray], toxic: np.ndarray) -> list[int]:
+    """The places of the documents that are no near copy of an earlier one with the same label.
+
+    Documents that share their three smallest hashes are compared: first their smallest hashes, then all of their terms.
+    """
+    kept: list[int] = []
+    alike: dict[tuple[bytes, int], list[tuple[int, set[int]]]] = {}
+    for i, (terms, label) in enumerate(zip(documents, toxic)):
+        sketch = set(terms[:SKETCH].tolist())
+        others = alike.setdefault((terms[:3].tobytes(), int(label)), [])
+        for other, smallest in others:
+            if 2 * len(sketch & smallest) >= len(sketch):
+                shared = len(np.intersect1d(terms, documents[other], assume_unique=True))
+                if shared >= ALIKE * (len(terms) + len(documents[other]) - shared):
+                    break
+        else:
+            others.append((i, sketch))
+            kept.append(i)
+    return kept
+
+
 def fit(documents: list[np.ndarray], toxic: np.ndarray, epochs: int = 4, rate: float = 0.1, decay: float = 1e-4,
         seed: int = 7) -> FactorizationMachine:
     """Learn a model from the distinct terms and the 0/1 labels of some documents.
 
     In training a document's own label is left out of its terms' values, so terms that only it holds are neutral, as
-    unseen terms are later. Near copies count once: they share their three smallest hashes. Without both toxic and
-    clean documents the model gives every text the same score.
+    unseen terms are later. Near copies count once. Without both toxic and clean documents the model gives
+    every text the same score.
     """
     rng = np.random.default_rng(seed)
-    once = {(terms[:3].tobytes(), label): i for i, (terms, label) in enumerate(zip(documents, toxic))}
-    documents, toxic = [documents[i] for i in once.values()], toxic[list(once.values())]
+    kept = without_near_copies(documents, toxic)
+    documents, toxic = [documents[i] for i in kept], toxic[kept]
     share = float((toxic.sum() + 0.5) / (len(toxic) + 1))
     bias = float(np.log(share / (1 - share)))
     none = np.zeros(0)
