@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltline.llm import contamination, language_model, lines, near_duplicates, packing, pages, passages, toxicity, urls, vectors
+from voltline.llm.exact_duplicates import group_exact_duplicates
+from voltline.llm.vector_codes import compress
 from voltline.plans.common import new_run, table_path
 
 
@@ -84,3 +87,20 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document keeps when all strings of 200 bytes that occur more than once are cut."""
     cut = passages.remove_repeated_passages(table(spark, tables_dir, "documents"), new_run(spark, "repeated_passages"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of every vector, its error, the error of all vectors with its label, and a checksum of the codebooks."""
+    rows = table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label")
+    codes, codebooks = compress(rows, new_run(spark, "vector_codes"))
+    errors = codes.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    checksum = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(errors, codes["label"].eqNullSafe(errors["same_label"])).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(checksum).alias("codebooks_sha256"))
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the copy of its text that stays."""
+    groups = group_exact_duplicates(
+        spark, table_path(tables_dir, "documents"), f"{new_run(spark, 'exact_duplicates')}/state")
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
