@@ -21,7 +21,10 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "300",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else every part of the state reserves 4 MB of disk
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def sha256(text: Column) -> Column:
@@ -38,7 +41,7 @@ def rows(table: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
 def remember(spark: SparkSession, path: str, state: str, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """Take the files of a folder that `state` has not seen into it; returns all its entries: digest, stays, size."""
     session = spark.newSession()  # the settings are for this stream only
-    for key, value in STATE_SETTINGS.items():
+    for key, value in {**STATE_SETTINGS, PARTITIONS: spark.conf.get(PARTITIONS)}.items():
         session.conf.set(key, value)
     # A stream takes a folder or a pattern. As a pattern that only fits itself, the path may also name a single file.
     path = path.rstrip("/")
