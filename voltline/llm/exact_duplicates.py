@@ -67,9 +67,10 @@ def group_exact_duplicates(spark: SparkSession, path: str, state: str,
     run = new_run(spark, "exact-duplicates")
     hits = materialize(remember(spark, path, state, digest).filter("size > 1"), f"{run}/hits")
     documents = rows(spark.read.parquet(path), digest)
-    # Grouped by the text itself, so copies are counted where they are read and one row of each text is sent on.
+    # Merged, not broadcast, so that a small folder shows how a large one will behave. Grouped by the text itself, which
+    # compares all bytes and counts copies before they are sent on.
     same_place = F.col("place") == F.col("stays.place")
-    texts = (documents.join(hits.select("digest", "stays"), "digest").groupBy("text")
+    texts = (documents.join(hits.select("digest", "stays").hint("merge"), "digest").groupBy("text")
              .agg(F.first("digest").alias("digest"), F.max(F.struct("doc_id", "place")).alias("own_stays"),
                   F.count("*").alias("own_size"), F.max(same_place).alias("retained")))
     # Texts with the digest of another text; there are none unless the digest is weak.

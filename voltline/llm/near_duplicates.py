@@ -1,7 +1,9 @@
 """Group documents whose sets of word shingles are nearly equal (an n-gram Jaccard join).
 
 A set that hardly shares its tokens with any other set cannot have a link, so the tokens that occur in several sets are
-counted first. Most sets go here, and the counts bound what any two of the others can share.
+counted first. In one order of all tokens, the first n - ceil(0.8 n) + k tokens of two similar sets have k in common, so
+about a quarter of the tokens is enough to let most sets go. Of the others all tokens are counted; the counts bound what any
+two of them can share.
 
 The rest are ordered by one hash, and the first tokens of a set are its prefix. Similar sets share a token of a minimal
 prefix. Here prefixes are extended, so similar sets share many of their tokens, and a pair only becomes a candidate if
@@ -18,6 +20,7 @@ Then all pairs that are still in different groups are tried.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -50,9 +53,8 @@ def shingle_sets(texts: pa.Array, length: int = SHINGLE) -> Iterator[tuple[int,
         yield row, found
 
 
-def similar(a: bytes, b: bytes, similarity: int = SIMILARITY) -> bool:
-    """Whether two packed sets share enough of their union."""
-    left, right = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
+def similar(left: np.ndarray, right: np.ndarray, similarity: int = SIMILARITY) -> bool:
+    """Whether two sets share enough of their union."""
     both = len(np.intersect1d(left, right, assume_unique=True))
     return 100 * both >= similarity * (len(left) + len(right) - both)
 
@@ -62,16 +64,37 @@ def set_key(tokens: np.ndarray) -> int:
     return int(signed(np.array([np.bitwise_xor.reduce(mix(tokens))]))[0]) if len(tokens) else 0
 
 
-def shared_tokens(documents: DataFrame, length: int = SHINGLE) -> DataFrame:
-    """How many tokens of each distinct set occur in other sets too: set, shared.
+def sets_of_texts(batch: pa.RecordBatch, length: int) -> Iterator[list[np.ndarray]]:
+    return (found for _, found in shingle_sets(batch["text"], length))
+
+
+def sets_of_tokens(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+    tokens = batch["tokens"]
+    yield [np.asarray(row.values).view(np.uint64) for row in tokens]
+
+
+def common_start(n: int) -> int:
+    """How many tokens two similar sets of n or more have in common in what `start` takes of them."""
+    return n // 20 + 1
+
+
+def start(tokens: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
+    """The first tokens of a sorted set, enough that similar sets have `common_start` of them in common."""
+    n = len(tokens)
+    return tokens[: n - -(-similarity * n // 100) + common_start(n)]
+
+
+def shared_tokens(table: DataFrame, sets_of: Callable[[pa.RecordBatch], Iterator[list[np.ndarray]]],
+                  taken: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """How many of the tokens taken of each distinct set are also taken of other sets: set, shared.
 
     Within a chunk of text, a token sends on the first and last set that hold it; the sets between are counted at once.
     So the rows of a very frequent token are bounded by the number of chunks.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, found in shingle_sets(batch["text"], length):
-                sets = {set_key(s): s for s in found if len(s)}
+            for found in sets_of(batch):
+                sets = {set_key(s): taken(s) for s in found if len(s)}
                 if not sets:
                     continue
                 keys = np.fromiter(sets, np.int64, len(sets))
@@ -89,7 +112,7 @@ def shared_tokens(documents: DataFrame, length: int = SHINGLE) -> DataFrame:
     holders = Window.partitionBy("token")
     several = (F.min("set").over(holders) != F.max("set").over(holders)).cast("long")
     # Every chunk that holds a copy of a set counts all its shared tokens, and sends one row with `counted`.
-    return (documents.select("text").mapInArrow(rows, "token long, set long, counted long")
+    return (table.mapInArrow(rows, "token long, set long, counted long")
             .select("set", "counted", several.alias("several")).filter("several > 0 or counted >= 0").groupBy("set")
             .agg(F.sum(F.when(F.col("counted") < 0, F.col("several")).otherwise(F.col("counted"))).alias("total"),
                  F.count_if(F.col("counted") >= 0).alias("chunks"))
@@ -97,19 +120,26 @@ def shared_tokens(documents: DataFrame, length: int = SHINGLE) -> DataFrame:
 
 
 def document_sets(documents: DataFrame, length: int = SHINGLE) -> DataFrame:
-    """doc_id, set (a hash of the whole set), n, prefix and the packed set of every row that has words."""
+    """doc_id, set (a hash of the whole set) and n of every row."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, found in shingle_sets(batch["text"], length):
-                # Packed hashes hold 32 bits: two sets of 20,000 shingles share 0.1 more than they should, on average.
-                packed = [np.unique((s >> np.uint64(32)).astype(np.uint32)) for s in found]
-                yield pa.record_batch({
-                    "doc_id": batch["doc_id"].slice(row, len(found)), "set": np.array([set_key(s) for s in found], np.int64), "n": np.array([len(s) for s in found], np.int64),
-                    "prefix": pa.array([signed(mix(s[:PREFIX])) for s in found], pa.list_(pa.int64())),
-                    "packed": pa.array([p.tobytes() for p in packed], pa.binary())})
+                yield pa.record_batch({"doc_id": batch["doc_id"].slice(row, len(found)), "set": np.array([set_key(s) for s in found], np.int64),
+                                       "n": np.array([len(s) for s in found], np.int64)})
+
+    return documents.select("doc_id", "text").mapInArrow(sets, "doc_id long, set long, n long")
+
+
+def token_sets(documents: DataFrame, length: int = SHINGLE) -> DataFrame:
+    """id, set, n and the sorted tokens of the texts of documents."""
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, found in shingle_sets(batch["text"], length):
+                yield pa.record_batch({"id": batch["doc_id"].slice(row, len(found)), "set": np.array([set_key(s) for s in found], np.int64),
+                                       "n": np.array([len(s) for s in found], np.int64),
+                                       "tokens": pa.array([signed(s) for s in found], pa.list_(pa.int64()))})
 
-    return documents.select("doc_id", "text").mapInArrow(
-        sets, "doc_id long, set long, n long, prefix array<long>, packed binary")
+    return documents.select("doc_id", "text").mapInArrow(sets, "id long, set long, n long, tokens array<long>")
 
 
 def can_link(a: dict[str, np.ndarray | Column], b: dict[str, np.ndarray | Column], least: Callable, similarity: int):
@@ -231,24 +261,27 @@ def group_near_duplicates(documents: DataFrame, folder: str, similarity: int = S
     connect their groups. `folder` is a new folder in shared storage for intermediate tables.
     """
     sets = materialize(document_sets(documents, length), f"{folder}/sets")
-    shared = shared_tokens(documents, length)
     # Equal sets are one node, named by its smallest document.
-    named = materialize(sets.filter("n > 0 and doc_id is not null").groupBy("set", "n").agg(F.min("doc_id").alias("id"))
-                        .join(shared, "set", "left").fillna(0, ["shared"]), f"{folder}/named")
-    nodes = materialize(sets.select(F.col("doc_id").alias("id"), "set", "n", "prefix").join(
-        named.filter(F.col("shared") * 100 >= F.col("n") * similarity), ["id", "set", "n"]).dropDuplicates(["id", "set", "n"]), f"{folder}/nodes")
-
-    packed = sets.select(F.col("doc_id").alias("id"), "packed")
+    named = sets.filter("n > 0 and doc_id is not null").groupBy("set", "n").agg(F.min("doc_id").alias("id"))
+    started = shared_tokens(documents.select("text"), partial(sets_of_texts, length=length), partial(start, similarity=similarity))
+    least = F.floor(F.ceil(similarity * F.col("n") / 100) / 20) + 1  # `common_start` of the smallest set that is similar
+    possible = materialize(named.join(started, "set").filter(F.col("shared") >= least).select("id", "set", "n"), f"{folder}/possible")
+    texts = documents.select("doc_id", "text").join(possible.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    whole = materialize(token_sets(texts, length).join(possible, ["id", "set", "n"], "left_semi").dropDuplicates(["id", "set", "n"]), f"{folder}/tokens")
+    shared = shared_tokens(whole.select("tokens"), sets_of_tokens, lambda tokens: tokens)
+    prefix = F.transform(F.slice("tokens", 1, PREFIX), lambda token: F.xxhash64(token))
+    nodes = materialize(whole.join(shared, "set").filter(F.col("shared") * 100 >= F.col("n") * similarity)
+                        .select("id", "set", "n", "shared", prefix.alias("prefix"), "tokens"), f"{folder}/nodes")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            same = [similar(a, b, similarity) for a, b in zip(batch["left"].to_pylist(), batch["right"].to_pylist())]
+            same = [similar(np.asarray(a.values), np.asarray(b.values), similarity) for a, b in zip(batch["left"], batch["right"])]
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         pairs = materialize(pairs, f"{folder}/{name}-pairs")
-        wanted = packed.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
-        return materialize(pairs.join(wanted.toDF("a", "left"), "a").join(wanted.toDF("b", "right"), "b")
+        tokens = nodes.select("id", "tokens")
+        return materialize(pairs.join(tokens.toDF("a", "left"), "a").join(tokens.toDF("b", "right"), "b")
                            .select("a", "b", "left", "right").mapInArrow(verified, "a long, b long"), f"{folder}/{name}-links")
 
     def grouped(found: DataFrame, name: str) -> DataFrame:
