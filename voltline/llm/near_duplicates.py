@@ -5,16 +5,15 @@ counted first. In one order of all tokens, the first n - ceil(0.8 n) + k tokens
 about a quarter of the tokens is enough to let most sets go. Of the others all tokens are counted; the counts bound what any
 two of them can share.
 
-The rest are ordered by one hash, and the first tokens of a set are its prefix. Similar sets share a token of a minimal
-prefix. Here prefixes are extended, so similar sets share many of their tokens, and a pair only becomes a candidate if
-it shares a combination of k prefix tokens. That keeps documents apart that merely quote the same passage, whose few
-common tokens are frequent. Small sets, which are all prefix, need fewer common tokens, down to a single one. Candidates
-are verified on whole sets.
-
-A token's list may belong to a large family of copies, where most pairs would say the same. So each document is first
-paired with its neighbours only, in an order that brings similar sets together (by the least hash of their tokens, another
-hash for each list), and with the centre of the list, the set with the least of its own. What links connect becomes a group.
-Then all pairs that are still in different groups are tried.
+The rest are listed under the first tokens of one order, their prefix. A frequent token's list may belong to a large
+family of copies, where most pairs would say the same. So such a list is not paired out. Each set is compared with its
+neighbours in the list, in an order that brings similar sets together, and with the list's centres, the sets with the fewest
+tokens of their own. What links connect becomes a group.
+
+Pairs in different groups are then found by combinations: a centre, which stands for the frequent tokens, and one further
+token. Let x and y be similar and a centre c be no larger than either. If x and c are not similar, then x and y share a
+token that c lacks. (If they shared none, their common tokens would all be in c, and x would be as similar to c as to y.) So
+only sets that differ from a centre in the same way are paired, however many there are.
 """
 
 from __future__ import annotations
@@ -32,8 +31,7 @@ from voltline.plans.common import materialize
 
 SHINGLE = 5  # words
 SIMILARITY = 80  # per cent of the union that two sets must share
-PREFIX = 32  # tokens of a set's extended prefix
-COMBINATION = 0.4  # share of the smaller prefix that a pair must have in common to become a candidate
+PREFIX = 32  # tokens under which a set is listed; similar sets share about four fifths of them
 NEIGHBOURS = 3  # documents after it in a list's order with which a document is paired
 
 
@@ -143,8 +141,8 @@ def token_sets(documents: DataFrame, length: int = SHINGLE) -> DataFrame:
 
 
 def can_link(a: dict[str, np.ndarray | Column], b: dict[str, np.ndarray | Column], least: Callable, similarity: int):
-    """Whether sets of n tokens, of which others hold `shared`, may be similar enough, and are in different groups."""
-    return (a["group"] != b["group"]) & ((100 + similarity) * least(a["shared"], b["shared"]) >= similarity * (a["n"] + b["n"]))
+    """Whether sets of n tokens, of which others hold `shared`, may be similar enough."""
+    return (100 + similarity) * least(a["shared"], b["shared"]) >= similarity * (a["n"] + b["n"])
 
 
 def neighbour_pairs(index: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -154,61 +152,62 @@ def neighbour_pairs(index: DataFrame, similarity: int = SIMILARITY) -> DataFrame
     """
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = {c: batch[c].to_numpy() for c in ("token", "id", "n", "shared", "group")}
+            rows = {c: batch[c].to_numpy() for c in ("token", "id", "n", "shared")}
             for step in range(1, min(NEIGHBOURS, batch.num_rows - 1) + 1):
                 a, b = ({c: x[part] for c, x in rows.items()} for part in (slice(None, -step), slice(step, None)))
-                fit = (a["token"] == b["token"]) & can_link(a, b, np.minimum, similarity)
+                fit = (a["token"] == b["token"]) & (a["id"] != b["id"]) & can_link(a, b, np.minimum, similarity)
                 yield pa.record_batch({"a": np.minimum(a["id"], b["id"])[fit], "b": np.maximum(a["id"], b["id"])[fit]})
 
     return (index.repartitionByRange("token", "rank", "id").sortWithinPartitions("token", "rank", "id")
             .mapInArrow(pairs, "a long, b long"))
 
 
-def centre_pairs(index: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """Pairs (a, b) of each document and the centre of its token's list, once for each list.
+def centres(index: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """The centres of every set: id, centre, own.
 
-    The centre is the document of about its size with the least share of tokens of its own. In a family of edited copies
-    that is the one closest to their origin, and so to all others. A list gives one pair a document, whatever its length.
+    For each size in a token's list, the centre is the set of up to that size with the least share of tokens of its own. In a
+    family of edited copies that is the one closest to their origin, and so to all others. A set gets the centre for its own
+    size (own), and those for the sizes of smaller sets that it may be similar to. They seldom change from size to size.
     """
-    size = F.round(F.log("n") / F.log(F.lit(100 / similarity))).alias("size")
-    listed = index.select("token", size, "id", "n", "shared", "group")
-    centre = F.max_by(F.struct("id", "n", "shared", "group"), F.struct(F.col("shared") / F.col("n"), "id")).alias("centre")
-    both = listed.join(listed.groupBy("token", "size").agg(centre), ["token", "size"])
-    x, y = ({c: F.col(side + c) for c in ("id", "n", "shared", "group")} for side in ("", "centre."))
-    return both.filter(can_link(x, y, F.least, similarity)).select(
-        F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b"))
+    score = F.struct(F.col("shared") / F.col("n"), "id")
+    smaller = Window.partitionBy("token").orderBy("n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = (index.groupBy("token", "n").agg(F.max(score).alias("best"))
+             .select("token", "n", F.max("best").over(smaller)["id"].alias("centre"))
+             .groupBy("token", "centre").agg(F.min("n").alias("least"), F.max("n").alias("most")))
+    return (index.select("token", "id", "n").join(sizes, "token")
+            .filter((F.col("least") <= F.col("n")) & (100 * F.col("most") >= similarity * F.col("n")))
+            .groupBy("id", "centre").agg(F.max(F.col("most") >= F.col("n")).alias("own")))
+
+
+def compared(pairs: DataFrame, tokens: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """Pairs (a, b, own) with whether they are similar, and the tokens that a has and b lacks."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked, further = [], []
+            for a, b in zip(batch["left"], batch["right"]):
+                a, b = np.asarray(a.values), np.asarray(b.values)
+                linked.append(similar(a, b, similarity))
+                further.append(np.setdiff1d(a, b, assume_unique=True))
+            yield pa.record_batch({"a": batch["a"], "b": batch["b"], "own": batch["own"], "linked": pa.array(linked, pa.bool_()),
+                                   "further": pa.array(further, pa.list_(pa.int64()))})
 
+    return (pairs.join(tokens.toDF("a", "left"), "a").join(tokens.toDF("b", "right"), "b").select("a", "b", "own", "left", "right")
+            .mapInArrow(rows, "a long, b long, own boolean, linked boolean, further array<long>"))
 
-def remaining_pairs(index: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """All pairs (a, b, less, more) of a token's list that are in different groups, once for each list.
 
-    `less` and `more` are the sizes of the smaller and the larger set.
+def remaining_pairs(differing: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """Pairs (a, b) of sets in different groups that share a centre and a token that it lacks.
 
-    One of the two is always outside the list's largest group, so only such documents are joined with the whole list.
+    From rows centre, own, further, id, n, shared and group. A centre whose sets are all in one group has no such pairs.
     """
-    largest = index.groupBy("token", "group").count().groupBy("token").agg(
-        F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups")).filter("groups > 1")
-    columns = ["token", "id", "n", "shared", "group"]
-    listed = index.select(columns).join(largest, "token")
-    outside = listed.filter("group != largest").select(columns).alias("x")
+    several = differing.groupBy("centre").agg(F.min("group").alias("one"), F.max("group").alias("other")).filter("one != other")
+    rows = differing.join(several.select("centre"), "centre", "left_semi").select(
+        "centre", "own", "id", "n", "shared", "group", F.explode("further").alias("token"))
+    columns = ["id", "n", "shared", "group"]
     x, y = ({c: F.col(f"{side}.{c}") for c in columns} for side in "xy")
-    # A pair of two documents outside the largest group is taken from one side only.
-    once = (y["group"] == F.col("y.largest")) | (x["id"] < y["id"])
-    return (outside.join(listed.alias("y"), (x["token"] == y["token"]) & once & can_link(x, y, F.least, similarity))
-            .select(F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b"), F.least(x["n"], y["n"]).alias("less"),
-                    F.greatest(x["n"], y["n"]).alias("more")))
-
-
-def candidates(pairs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """The pairs (a, b) that share a large enough combination of prefix tokens.
-
-    Similar sets have `both` tokens in common or more, so a set of n lacks at most n - both of its prefix in the other one.
-    The prefix that ends first in the order lies within the other's range, so the rest of it is in both prefixes.
-    """
-    both = F.ceil(similarity * (F.col("less") + F.col("more")) / (100 + similarity))
-    certain = F.least(*(F.least(F.col(n), F.lit(PREFIX)) - F.col(n) + both for n in ("less", "more")))
-    return (pairs.groupBy("a", "b").agg(F.count("*").alias("common"), F.first("less").alias("less"), F.first("more").alias("more"))
-            .filter(F.col("common") >= F.greatest(certain, COMBINATION * F.least(F.col("less"), F.lit(PREFIX)))).select("a", "b"))
+    keys = (F.col("x.centre") == F.col("y.centre")) & (F.col("x.token") == F.col("y.token")) & (x["n"] <= y["n"]) & (x["group"] != y["group"])
+    return (rows.filter("own").alias("x").join(rows.alias("y"), keys & can_link(x, y, F.least, similarity))
+            .select(F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b")).distinct())
 
 
 def connected(links: DataFrame, folder: str) -> DataFrame:
@@ -273,27 +272,24 @@ def group_near_duplicates(documents: DataFrame, folder: str, similarity: int = S
     nodes = materialize(whole.join(shared, "set").filter(F.col("shared") * 100 >= F.col("n") * similarity)
                         .select("id", "set", "n", "shared", prefix.alias("prefix"), "tokens"), f"{folder}/nodes")
 
-    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            same = [similar(np.asarray(a.values), np.asarray(b.values), similarity) for a, b in zip(batch["left"], batch["right"])]
-            yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
+    tokens = nodes.select("id", "tokens")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = materialize(pairs, f"{folder}/{name}-pairs")
-        tokens = nodes.select("id", "tokens")
-        return materialize(pairs.join(tokens.toDF("a", "left"), "a").join(tokens.toDF("b", "right"), "b")
-                           .select("a", "b", "left", "right").mapInArrow(verified, "a long, b long"), f"{folder}/{name}-links")
+        pairs = materialize(pairs, f"{folder}/{name}-pairs").withColumn("own", F.lit(True))
+        return materialize(compared(pairs, tokens, similarity).filter("linked").select("a", "b"), f"{folder}/{name}-links")
 
     def grouped(found: DataFrame, name: str) -> DataFrame:
         return (nodes.select("id").distinct().join(connected(found, f"{folder}/{name}-groups"), "id", "left")
                 .select("id", F.coalesce("group", "id").alias("group")))
 
-    index = nodes.select("id", "n", "shared", "prefix", F.explode("prefix").alias("token"))
     rank = F.array_min(F.transform("prefix", lambda other: F.xxhash64(other, "token")))
-    alone = index.select("token", "id", "n", "shared", F.col("id").alias("group"), rank.alias("rank"))
-    near = links(neighbour_pairs(alone, similarity).union(centre_pairs(alone, similarity)).distinct(), "near")
-    remaining = remaining_pairs(index.drop("prefix").join(grouped(near, "near"), "id"), similarity)
-    groups = grouped(near.union(links(candidates(remaining, similarity), "remaining")), "all")
+    index = nodes.select("id", "n", "shared", "prefix", F.explode("prefix").alias("token")).withColumn("rank", rank).drop("prefix")
+    found = materialize(centres(index, similarity).toDF("a", "b", "own"), f"{folder}/centres")
+    central = materialize(compared(found, tokens, similarity), f"{folder}/compared")
+    near = links(neighbour_pairs(index, similarity).distinct(), "near").union(central.filter("linked and a != b").select("a", "b"))
+    known = nodes.select("id", "n", "shared").join(grouped(near, "near"), "id")
+    differing = central.select(F.col("a").alias("id"), F.col("b").alias("centre"), "own", "further").join(known, "id")
+    groups = grouped(near.union(links(remaining_pairs(differing, similarity), "remaining")), "all")
     named = named.join(groups, "id", "left").select("set", "n", F.coalesce("group", "id").alias("group"))
     return (sets.select("doc_id", "set", "n").join(named, ["set", "n"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("group", "doc_id").alias("component_id")))
