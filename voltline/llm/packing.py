@@ -183,33 +183,39 @@ def sequences(lengths: list[int], window: int = WINDOW) -> Iterator[tuple[int, i
 
 
 def encode(documents: DataFrame, tokenizer_dir: str) -> DataFrame:
-    """Every row's doc_id, its tokens as 16-bit ids with an end token, their number, and its place in the table."""
+    """Every row's doc_id, its tokens as 16-bit ids with an end token, their number, and its place in the table.
+
+    Each task ends with a row of its own that has only `terms` and `held`: how many of its documents hold each token.
+    """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer(tokenizer_dir)
         place = TaskContext.get().partitionId() << 33
+        held = np.zeros(TERMS, np.int64)
         for batch in batches:
             tokens = [np.append(encoder.encode(text.as_py() or ""), np.uint16(END)) for text in batch["text"]]
+            for t in tokens:
+                held[np.unique(t)] += 1
+            none = pa.nulls(len(tokens), pa.list_(pa.int64()))
             yield pa.record_batch({"doc_id": batch["doc_id"].cast(pa.int64()), "tokens": pa.array([t.tobytes() for t in tokens], pa.binary()),
-                                   "n": np.array([len(t) for t in tokens], np.int64), "place": place + np.arange(len(tokens))})
+                                   "n": np.array([len(t) for t in tokens], np.int64), "place": place + np.arange(len(tokens)),
+                                   "terms": none, "held": none})
             place += len(tokens)
+        terms = np.flatnonzero(held)
+        none = pa.nulls(1, pa.int64())
+        yield pa.record_batch({"doc_id": none, "tokens": pa.nulls(1, pa.binary()), "n": none, "place": none,
+                               "terms": pa.array([terms], pa.list_(pa.int64())), "held": pa.array([held[terms]], pa.list_(pa.int64()))})
 
-    return documents.select("doc_id", "text").mapInArrow(encoded, "doc_id long, tokens binary, n long, place long")
+    return documents.select("doc_id", "text").mapInArrow(
+        encoded, "doc_id long, tokens binary, n long, place long, terms array<long>, held array<long>")
 
 
 def survey(encoded: DataFrame) -> Corpus:
-    """Count the documents that hold each token, over all documents."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(TERMS, np.int64)
-        for batch in batches:
-            for tokens in batch["tokens"]:
-                held[np.unique(np.frombuffer(tokens.as_buffer(), np.uint16))] += 1
-        found = np.flatnonzero(held)
-        yield pa.record_batch({"term": found.astype(np.int32), "held": held[found]})
-
-    rows = encoded.select("tokens").mapInArrow(count, "term int, held long").groupBy("term").agg(F.sum("held").alias("held")).toArrow()
+    """Add up the documents that hold each token, over all documents."""
+    rows = (encoded.filter("terms is not null").select(F.explode(F.arrays_zip("terms", "held")).alias("t"))
+            .groupBy("t.terms").agg(F.sum("t.held").alias("held")).toArrow())  # at most one row for each token id
     held = np.zeros(TERMS, np.int64)
-    held[rows["term"].to_numpy()] = rows["held"].to_numpy()
-    documents, mean_length = encoded.agg(F.count("*"), F.coalesce(F.avg("n"), F.lit(0.0))).first()
+    held[rows["terms"].to_numpy()] = rows["held"].to_numpy()
+    documents, mean_length = encoded.agg(F.count("n"), F.coalesce(F.avg("n"), F.lit(0.0))).first()
     return Corpus(held, documents, mean_length)
 
 
@@ -222,7 +228,7 @@ def pack(documents: DataFrame, tokenizer_dir: str, folder: str, window: int = WI
     the partition and the place in it. A very long document only fills its own windows. `folder` is a new folder in
     shared storage for the token ids.
     """
-    encoded = materialize(encode(documents, tokenizer_dir), folder)
+    encoded = materialize(encode(documents, tokenizer_dir), f"{folder}/encoded")
     shared = documents.sparkSession.sparkContext.broadcast(survey(encoded))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,7 +264,9 @@ def pack(documents: DataFrame, tokenizer_dir: str, folder: str, window: int = WI
         if ids:
             yield shard()
 
-    # The place tells copies apart, so that any number of them is spread over partitions.
-    return (encoded.select("doc_id", "tokens", "place").mapInArrow(keyed, "doc_id long, tokens binary, place long, key binary")
-            .repartitionByRange("key", "place").sortWithinPartitions("key", "place").select("doc_id", "tokens").mapInArrow(
+    # Written, as the sort by ranges reads its input twice. The place tells copies apart, so that any number of them is spread
+    # over partitions.
+    keys = materialize(encoded.filter("place is not null").select("doc_id", "tokens", "place").mapInArrow(
+        keyed, "doc_id long, tokens binary, place long, key binary"), f"{folder}/keyed")
+    return (keys.repartitionByRange("key", "place").sortWithinPartitions("key", "place").select("doc_id", "tokens").mapInArrow(
                 packed, "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"))
