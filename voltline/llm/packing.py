@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from voltline.plans.common import materialize
 
 WINDOW = 1024
 END = 0  # id after every document
@@ -182,6 +181,12 @@ def sequences(lengths: list[int], window: int = WINDOW) -> Iterator[tuple[int, i
                 size = window if left >= window else 1 << max(left.bit_length() - 1, 0)
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write a table with strong compression, as token ids take most of it, and go on from what was written."""
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def encode(documents: DataFrame, tokenizer_dir: str) -> DataFrame:
     """Every row's doc_id, its tokens as 16-bit ids with an end token, their number, and its place in the table.
 
