@@ -124,8 +124,19 @@ def test_average_records(spark):
     assert [r.good for r in out] == [True, True, False, False, False, False, False]
     assert (out[0].average, out[0].window_start_ms, out[0].window_end_ms) == (18.5, 1775541840000, 1775542140000)
     assert (out[1].average, out[1].window_start_ms) == (2.0, 60000)
-    nan = C.decode_averages(topic_rows(spark, ['{"average":"NaN","start":0,"end":300000}']), nan_as_text=True)
-    assert math.isnan(nan.first().average)
+    written = ['"NaN"', '"Infinity"', '"-Infinity"', '"+Infinity"', '"nan"', "-0.5e1"]
+    found = C.decode_averages(topic_rows(spark, [f'{{"average":{a},"start":0,"end":300000}}' for a in written])).orderBy("seq").collect()
+    assert math.isnan(found[0].average)
+    assert [r.average for r in found[1:]] == [math.inf, -math.inf, None, None, -5.0]
+    starts = ["1775520600000", "1775520600000.0", "1.7755206E12", "1775520600000.5", '"1775520600000"', "1e300"]
+    found = C.decode_averages(topic_rows(spark, [f'{{"average":1,"start":{t},"end":1}}' for t in starts])).orderBy("seq").collect()
+    assert [r.window_start_ms if r.good else None for r in found] == [1775520600000] * 3 + [None] * 3
+
+
+def test_broken_json_in_braces_is_malformed(spark):
+    values = ['{"id":x}', '{"id":"a","temperature":3.4.5}', '{"voltage":1}', '{}', '{"id":"}"}', '{"id":"a"}}']
+    found = C.decode_readings(topic_rows(spark, values)).orderBy("seq").collect()
+    assert [r.reason for r in found] == [C.MALFORMED_JSON, C.MALFORMED_JSON, C.MISSING_ID, C.MISSING_ID, None, C.MALFORMED_JSON]
 
 
 def test_fail_mode_stops_on_a_bad_record(spark, small_tables):

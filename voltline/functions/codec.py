@@ -41,17 +41,28 @@ def bind_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _only_object(value: Column, schema: T.StructType) -> Column:
     """The one JSON object that ``value`` consists of, or null.
 
     Read as the only element of an array, as the parser would otherwise ignore
     whatever follows the first object.
     """
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    found = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema), strict)
+    found = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema), STRICT)
     return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
+def _quick_object(value: Column, schema: T.StructType) -> Column:
+    """As ``_only_object``, but an object with all fields null may also stand for broken JSON.
+
+    Nothing can follow an object whose first closing brace ends the text, so it is parsed as it is, which is faster.
+    """
+    alone = value.startswith("{") & (F.instr(value, "}") == F.length(value))
+    return F.when(alone, F.from_json(value, schema, STRICT)).otherwise(_only_object(value, schema))
+
+
 def _lenient_number(text: Column) -> Column:
     """Absent or null -> 0.0; number or numeric text -> double; anything else -> null."""
     return (F.when(text.isNull(), F.lit(0.0))
@@ -77,11 +88,12 @@ def decode_readings(topic: DataFrame) -> DataFrame:
     temperature and voltage are each absent, null, a number, or text holding a
     number, NaN or Infinity; absent or null numbers become 0.0.
     """
-    df = bind_once(topic, "_j", _only_object(F.col("value"), READING_JSON))
+    df = bind_once(topic, "_j", _quick_object(F.col("value"), READING_JSON))
     temperature = _lenient_number(F.col("_j.temperature"))
     voltage = _lenient_number(F.col("_j.voltage"))
     reason = (F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
               .when(F.col("_j").isNull(), F.lit(MALFORMED_JSON))
+              .when(F.col("_j.id").isNull() & _only_object(F.col("value"), READING_JSON).isNull(), F.lit(MALFORMED_JSON))
               .when(F.col("_j.id").isNull() | _non_scalar_id(F.col("value"), F.col("_j.id")), F.lit(MISSING_ID))
               .when(temperature.isNull() | voltage.isNull(), F.lit(BAD_NUMBER)))
     return (df.withColumn("id", F.col("_j.id"))
@@ -145,42 +157,42 @@ def average_log_line(key: Column, average: Column, start_ms: Column, end_ms: Col
                     F.coalesce(key, F.lit("null")), F.lit(" on average-temps"))
 
 
-_INTEGRAL_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+NOT_FINITE = ("NaN", "Infinity", "-Infinity")  # how an average that is no finite number is written
 
 
-def decode_averages(topic: DataFrame, nan_as_text: bool = False) -> DataFrame:
+def decode_averages(topic: DataFrame) -> DataFrame:
     """Decode an averages topic: ``{"average": number, "start": ms, "end": ms}``.
 
     Adds ``average``, ``window_start_ms``, ``window_end_ms`` and ``good``. A
-    record is good when the value is a JSON object whose three fields are JSON
-    numbers, start and end integral; field order and other fields do not matter.
-    With ``nan_as_text`` an average written as the text "NaN" or "Infinity"
-    (how JSON encoders write those doubles) is accepted too.
+    record is good when the value is a JSON object whose start and end are
+    numbers with an integral value, however written, and whose average is a
+    number or one of the strings "NaN", "Infinity" and "-Infinity". Field order
+    and other fields do not matter.
     """
     # The variant parser ignores what follows the first value, so the text is read as the only element of an array.
-    df = bind_once(topic, "_v", F.try_variant_get(F.when(
+    df = bind_once(topic, "_v", F.when(
         F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))), "$[1]", "variant").isNull(),
-        F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))), "$[0]", "variant"))
+        F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))), "$[0]", "variant")))
 
     def field_type(name: str) -> Column:
         return F.coalesce(F.schema_of_variant(F.variant_get("_v", f"$.{name}", "variant")), F.lit(""))
 
-    average_ok = field_type("average").rlike(_NUMERIC_TYPE)
-    if nan_as_text:
-        special = F.try_variant_get("_v", "$.average", "string").rlike(r"^[+-]?(NaN|Infinity)$")
-        average_ok = average_ok | ((field_type("average") == "STRING") & F.coalesce(special, F.lit(False)))
-    good = (F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)) & average_ok
-            & field_type("start").rlike(_INTEGRAL_TYPE) & field_type("end").rlike(_INTEGRAL_TYPE))
-    average = F.when(field_type("average") == "STRING",
-                     F.try_variant_get("_v", "$.average", "string").cast("double")).otherwise(
-                         F.try_variant_get("_v", "$.average", "double"))
-    return (df.withColumn("good", good)
-              .withColumn("average", F.when(good, average))
-              .withColumn("window_start_ms", F.when(good, F.try_variant_get("_v", "$.start", "bigint")))
-              .withColumn("window_end_ms", F.when(good, F.try_variant_get("_v", "$.end", "bigint")))
-              .withColumn("good", good & F.col("window_start_ms").isNotNull() & F.col("window_end_ms").isNotNull())
-              .drop("_v"))
+    def integer(name: str) -> Column:
+        whole = F.try_variant_get("_v", f"$.{name}", "bigint")
+        same = F.try_variant_get("_v", f"$.{name}", "decimal(38,18)") == whole
+        return F.when(field_type(name).rlike(_NUMERIC_TYPE) & same, whole)
+
+    text = F.when(field_type("average") == "STRING", F.try_variant_get("_v", "$.average", "string"))
+    average = (F.when(text.isin(*NOT_FINITE), text.cast("double"))
+               .when(field_type("average").rlike(_NUMERIC_TYPE), F.try_variant_get("_v", "$.average", "double")))
+    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
+    fields = {"average": average, "window_start_ms": integer("start"), "window_end_ms": integer("end")}
+    df = df.withColumns({name: F.when(is_object, value) for name, value in fields.items()}).drop("_v")
+    good = F.lit(True)
+    for name in fields:
+        good = good & F.col(name).isNotNull()
+    return df.withColumn("good", good)
 
 
 AVERAGE_RECORD = "average DOUBLE, start BIGINT, `end` BIGINT"

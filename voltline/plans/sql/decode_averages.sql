@@ -9,9 +9,9 @@ WITH records AS (
     FROM parsed
 ), decoded AS (
     SELECT part_id, seq, ts, key, CAST(j ->> '$.average' AS DOUBLE) AS average,
-           CAST(j ->> '$.start' AS BIGINT) AS window_start_ms, CAST(j ->> '$.end' AS BIGINT) AS window_end_ms
+           CAST(CAST(j ->> '$.start' AS DOUBLE) AS BIGINT) AS window_start_ms, CAST(CAST(j ->> '$.end' AS DOUBLE) AS BIGINT) AS window_end_ms
     FROM typed
-    WHERE root_type = 'OBJECT' AND a_type IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')
-      AND s_type IN ('UBIGINT', 'BIGINT') AND e_type IN ('UBIGINT', 'BIGINT')
+    WHERE root_type = 'OBJECT' AND (a_type IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') OR a_type = 'VARCHAR' AND j ->> '$.average' IN ('NaN', 'Infinity', '-Infinity'))
+      AND (s_type IN ('UBIGINT', 'BIGINT') OR s_type = 'DOUBLE' AND CAST(j ->> '$.start' AS DOUBLE) = floor(CAST(j ->> '$.start' AS DOUBLE))) AND (e_type IN ('UBIGINT', 'BIGINT') OR e_type = 'DOUBLE' AND CAST(j ->> '$.end' AS DOUBLE) = floor(CAST(j ->> '$.end' AS DOUBLE)))
 )
 SELECT * FROM decoded
