@@ -9,8 +9,10 @@ final shuffle. The backfill jobs count every reading and skip the stream time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltline.functions.codec import average_log_line, decode_average_records
@@ -124,3 +126,46 @@ def hopping_average_without_faults(spark: SparkSession, tables_dir: str) -> Data
     """Backfill hopping averages per key leaving out readings that carry a probe fault code."""
     measured = _keyed(spark, tables_dir).filter(fault_kind(F.col("temperature")).isNull())
     return W.window_average(W.assign_windows(measured), "key").select(*AVERAGE_COLUMNS)
+
+
+RESET_CLOCKS_END_MS = 365 * 24 * 3600 * 1000  # records of 1970 come from device clocks that were reset
+
+
+def average_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a sensor that reports before and after has no average at all, so silence is not read as steadiness."""
+    step = W.ADVANCE_SECONDS * 1000
+    starts = no_grace_average(spark, tables_dir).filter(F.col("window_start_ms") >= RESET_CLOCKS_END_MS).select("key", "window_start_ms")
+    following = F.lead("window_start_ms").over(Window.partitionBy("key").orderBy("window_start_ms"))
+    return (starts.withColumn("gap_end_ms", following).withColumn("gap_start_ms", F.col("window_start_ms") + step)
+            .filter("gap_end_ms > gap_start_ms")
+            .select("key", "gap_start_ms", "gap_end_ms", F.expr(f"(gap_end_ms - gap_start_ms) div {step}").alias("missing_windows")))
+
+
+def choose_grace_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many late (reading, window) pairs each grace period would save, in whole minutes, and how many it would still lose."""
+    end_ms = F.col("window_start_ms") + W.WINDOW_SECONDS * 1000
+    late_us = F.unix_micros("stream_time") - end_ms * 1000
+    needed = (F.floor(late_us / F.lit(60_000_000)) + 1).cast("long")
+    saved = late_window_drops(spark, tables_dir).groupBy(needed.alias("grace_minutes")).agg(F.count("*").alias("saved_pairs"))
+    longer = Window.orderBy(F.desc("grace_minutes")).rowsBetween(Window.unboundedPreceding, -1)  # one row a minute
+    return saved.withColumn("lost_pairs", F.coalesce(F.sum("saved_pairs").over(longer), F.lit(0)))
+
+
+# Of an even number of readings the lower middle one counts, so the median is always a measured value.
+TEMPERATURE_FIGURES = {
+    "reading_count": F.count,
+    "lowest": F.min,
+    "median": lambda temperature: F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {temperature})"),
+    "highest": F.max,
+}
+
+
+def window_temperature_summary(spark: SparkSession, tables_dir: str,
+                               figures: dict[str, Callable[[str], Column]] | None = None) -> DataFrame:
+    """Count, lowest, middle and highest temperature per sensor and window, without grace: the spikes that an average hides.
+
+    ``figures`` takes other aggregates of the temperature in their place, by name.
+    """
+    figures = figures or TEMPERATURE_FIGURES
+    counted = W.counted_and_late(readings_with_copies(spark, tables_dir)).filter("counted")
+    return counted.groupBy("key", *W.WINDOW_KEY).agg(*(make("temperature").alias(name) for name, make in figures.items()))
