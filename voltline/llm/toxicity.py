@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -27,6 +28,7 @@ SMOOTHING = 4.0  # documents of average toxicity added to each term's counts
 LEANING = 6.0  # standard deviations by which a term must exceed the average share of toxic documents before it speaks
 ALIKE = 0.8  # share of all terms of two documents that both hold, from which they are near copies
 SKETCH = 32  # smallest hashes compared before the whole sets of terms
+RANGES = np.arange(1, 32, dtype=np.uint64) << np.uint64(59)  # cuts of the hashes into 32 ranges
 LETTERS = np.ones(256, bool)
 LETTERS[[*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = False
 
@@ -100,6 +102,24 @@ def without_near_copies(documents: list[np.ndarray], toxic: np.ndarray) -> list[
     return kept
 
 
+def telling_terms(documents: list[np.ndarray], toxic: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms that speak for toxicity, the documents that hold each, and how many of those are toxic.
+
+    Terms are counted in ranges of their hash, so only a part of them is held a second time.
+    """
+    cuts = [np.concatenate([[0], np.searchsorted(d, RANGES), [len(d)]]) for d in documents]
+    found = []
+    for i in range(len(RANGES) + 1):
+        parts = [d[c[i] : c[i + 1]] for d, c in zip(documents, cuts)]
+        terms, seen = np.unique(np.concatenate(parts), return_counts=True)
+        held, hits = np.unique(np.concatenate([part for part, label in zip(parts, toxic) if label]), return_counts=True)
+        toxic_seen = np.zeros(len(terms))
+        toxic_seen[np.searchsorted(terms, held)] = hits
+        speaks = leaning(toxic_seen, seen, share) > 0
+        found.append((terms[speaks], seen[speaks], toxic_seen[speaks]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def fit(documents: list[np.ndarray], toxic: np.ndarray, epochs: int = 4, rate: float = 0.1, decay: float = 1e-4,
         seed: int = 7) -> FactorizationMachine:
     """Learn a model from the distinct terms and the 0/1 labels of some documents.
@@ -116,12 +136,7 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray, epochs: int = 4, rate: f
     none = np.zeros(0)
     if not 0 < toxic.sum() < len(toxic):
         return FactorizationMachine(bias, none.astype(np.uint64), none, none, np.zeros((0, FACTORS)))
-    terms, seen = np.unique(np.concatenate(documents), return_counts=True)
-    held, hits = np.unique(np.concatenate([t for t, label in zip(documents, toxic) if label]), return_counts=True)
-    toxic_seen = np.zeros(len(terms))
-    toxic_seen[np.searchsorted(terms, held)] = hits
-    speaks = leaning(toxic_seen, seen, share) > 0
-    terms, seen, toxic_seen = terms[speaks], seen[speaks], toxic_seen[speaks]
+    terms, seen, toxic_seen = telling_terms(documents, toxic, share)
     n = len(terms)
     model = FactorizationMachine(bias, terms, leaning(toxic_seen, seen, share), np.ones(n), rng.normal(0, 0.01, (n, FACTORS)))
     places = [np.flatnonzero(np.isin(terms, d, assume_unique=True)) for d in documents]
@@ -165,8 +180,9 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, limit: int = TRAININ
                                        "toxic": batch["toxic"].slice(row, len(found))})
 
     rows = chosen.select("text", "toxic").mapInArrow(terms, "terms binary, toxic int").toArrow()
-    rows = rows.sort_by([("terms", "ascending"), ("toxic", "ascending")])  # as tasks may end in any order
-    return fit([np.frombuffer(t.as_py(), np.uint64) for t in rows["terms"]], rows["toxic"].to_numpy())
+    order = pc.sort_indices(rows, [("terms", "ascending"), ("toxic", "ascending")]).to_pylist()  # as tasks may end in any order
+    held = [np.frombuffer(t.as_buffer(), np.uint64) for t in rows["terms"]]  # not copied
+    return fit([held[i] for i in order], rows["toxic"].to_numpy()[order])
 
 
 def score_toxicity(documents: DataFrame, model: FactorizationMachine) -> DataFrame:
