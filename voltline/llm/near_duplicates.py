@@ -13,7 +13,8 @@ tokens of their own. What links connect becomes a group.
 Pairs in different groups are then found by combinations: a centre, which stands for the frequent tokens, and one further
 token. Let x and y be similar and a centre c be no larger than either. If x and c are not similar, then x and y share a
 token that c lacks. (If they shared none, their common tokens would all be in c, and x would be as similar to c as to y.) So
-only sets that differ from a centre in the same way are paired, however many there are.
+only sets that differ from a centre in the same way are paired, however many there are. They share many such tokens, and it is
+enough to look at the rarest ones.
 """
 
 from __future__ import annotations
@@ -195,18 +196,40 @@ def compared(pairs: DataFrame, tokens: DataFrame, similarity: int = SIMILARITY)
             .mapInArrow(rows, "a long, b long, own boolean, linked boolean, further array<long>"))
 
 
+def first_tokens(differing: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """The tokens that a set has and its centre lacks, rarest first, as far as similar sets must meet in one of them.
+
+    Tokens are ranked by how many sets of the centre have them; those that only one group has come first and are left
+    out, as they cannot join two groups. A similar set that is no smaller shares all but a ninth of a set's tokens, and any
+    similar set all but a fifth (at 80 per cent), so one token more than that is enough; `leading` marks the first kind.
+    """
+    tokens = differing.select("centre", "id", "group", F.explode("further").alias("token"))
+    holders = (tokens.groupBy("centre", "token").agg(F.count("*").alias("often"), F.min("group").alias("one"), F.max("group").alias("other"))
+               .filter("one != other").select("centre", "token", "often"))
+    of_set = Window.partitionBy("centre", "id")
+    ranked = tokens.join(holders, ["centre", "token"]).select(
+        "centre", "id", "token", F.row_number().over(of_set.orderBy("often", "token")).alias("rank"), F.count("*").over(of_set).alias("ranked"))
+    place = F.col("rank") + F.size("further") - F.col("ranked")
+    lacking = lambda part, whole: F.col("n") - F.expr(f"({part} * n + {whole - 1}) div {whole}") + 1
+    return (ranked.join(differing, ["centre", "id"]).filter(place <= lacking(similarity, 100))
+            .select("centre", "token", "own", "id", "n", "shared", "group", F.size("further").alias("beyond"),
+                    (place <= lacking(2 * similarity, 100 + similarity)).alias("leading")))
+
+
 def remaining_pairs(differing: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """Pairs (a, b) of sets in different groups that share a centre and a token that it lacks.
+    """Pairs (a, b) of sets in different groups that share a centre and one of the `first_tokens` that it lacks.
 
     From rows centre, own, further, id, n, shared and group. A centre whose sets are all in one group has no such pairs.
     """
     several = differing.groupBy("centre").agg(F.min("group").alias("one"), F.max("group").alias("other")).filter("one != other")
-    rows = differing.join(several.select("centre"), "centre", "left_semi").select(
-        "centre", "own", "id", "n", "shared", "group", F.explode("further").alias("token"))
-    columns = ["id", "n", "shared", "group"]
+    rows = first_tokens(differing.join(several.select("centre"), "centre", "left_semi"), similarity)
+    columns = ["id", "n", "shared", "group", "beyond"]
     x, y = ({c: F.col(f"{side}.{c}") for c in columns} for side in "xy")
     keys = (F.col("x.centre") == F.col("y.centre")) & (F.col("x.token") == F.col("y.token")) & (x["n"] <= y["n"]) & (x["group"] != y["group"])
-    return (rows.filter("own").alias("x").join(rows.alias("y"), keys & can_link(x, y, F.least, similarity))
+    # What two sets share lies in the centre or beyond it.
+    most = F.least(x["n"] - x["beyond"], y["n"] - y["beyond"]) + F.least(x["beyond"], y["beyond"])
+    enough = (100 + similarity) * most >= similarity * (x["n"] + y["n"])
+    return (rows.filter("own and leading").alias("x").join(rows.alias("y"), keys & enough & can_link(x, y, F.least, similarity))
             .select(F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b")).distinct())
 
 
