@@ -22,6 +22,12 @@ COVERAGE = 0.6  # share of an item's words that tiles must cover
 BLOCK_BYTES = 32 << 20  # benchmark text that is sent to the tasks at a time
 
 
+def unmarked(free: np.ndarray, length: int) -> np.ndarray:
+    """The starts of all runs of so many words that no tile has marked yet."""
+    marked = np.concatenate([[0], np.cumsum(~free)])
+    return np.flatnonzero(marked[length:] == marked[: max(len(marked) - length, 0)])
+
+
 def tiles(text: np.ndarray, item: np.ndarray, shortest: int = TILE) -> list[tuple[int, int, int]]:
     """Greedy string tiling of two word sequences: (place in text, place in item, words) of every tile, longest first.
 
@@ -33,14 +39,13 @@ def tiles(text: np.ndarray, item: np.ndarray, shortest: int = TILE) -> list[tupl
     length = max(shortest, min(len(text), len(item)))
     while True:
         places = defaultdict(list)
-        for place, h in enumerate(sequence_hashes(item, length).tolist()):
-            if free_item[place : place + length].all():
-                places[h].append(place)
+        hashes = sequence_hashes(item, length)
+        for place in unmarked(free_item, length).tolist():
+            places[int(hashes[place])].append(place)
         hashes = sequence_hashes(text, length)
+        free = unmarked(free_text, length)
         matches = []
-        for place in np.flatnonzero(np.isin(hashes, np.array(list(places), np.uint64))).tolist() if places else ():
-            if not free_text[place : place + length].all():
-                continue
+        for place in free[np.isin(hashes[free], np.array(list(places), np.uint64))].tolist() if places else ():
             for other in places[int(hashes[place])]:
                 n = length
                 while (place + n < len(text) and other + n < len(item) and text[place + n] == item[other + n]
@@ -81,7 +86,7 @@ def find_contaminated(documents: DataFrame, benchmark: DataFrame, coverage: floa
     `covered` counts the item's words that lie in tiles, and `tiles` gives the document word, item word and length of
     each. Words are compared with A-Z in lower case. Items of fewer than `shortest` words, or without text, are never
     found, as such short runs occur by chance. Null and empty documents hold nothing. Repeated rows of the benchmark
-    count once, those of the documents each time. Tiles may lie in any order, so rearranged passages are found. The
+    count once, those of the documents each time. Texts of any length are searched whole. Tiles may lie in any order, so rearranged passages are found. The
     benchmark is sent to the tasks in blocks of bounded size, and documents are read where they lie.
     """
     items = benchmark.filter("item_id is not null and text is not null").select("item_id", "text").distinct()

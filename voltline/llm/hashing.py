@@ -105,12 +105,20 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """The hash of every run of `length` words; run i starts at word i."""
+    """The hash of every run of `length` words; run i starts at word i.
+
+    Runs are put together from runs of one, two, four and more words, so long runs cost little more than short ones.
+    """
     n = len(words) - length + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    total = np.full(n, length, np.uint64)
-    for i in range(length):
-        total *= _BASE
-        total += words[i : i + n]
-    return mix(total)
+    power = lambda size: np.uint64(pow(int(_BASE), size, 1 << 64))
+    total, done, part, size = np.full(n, length, np.uint64), 0, words, 1
+    while True:
+        if length & size:
+            total = total * power(size) + part[done : done + n]
+            done += size
+        if done == length:
+            return mix(total)
+        part = part[:-size] * power(size) + part[size:]
+        size *= 2

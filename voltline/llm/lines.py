@@ -21,6 +21,7 @@ from voltline.llm.hashing import mix, signed
 
 SHORTEST = 10  # code points a line's key needs before it can be dropped
 BLOCK_ROWS = 2_000  # documents that share one index, about
+BLOCK_BYTES = 32 << 20  # or fewer, if their texts are longer than this together
 WHITE = b" \t\n\v\f\r"
 
 
@@ -103,8 +104,10 @@ def drop_repeated_lines(documents: DataFrame, shortest: int = SHORTEST) -> DataF
     a line is.
     """
     documents = documents.drop("n_lines", "n_dropped")
-    blocks = -(-documents.count() // BLOCK_ROWS) or 1
-    placed = documents.withColumn("_block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
+    size = documents.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    blocks = max(-(-size.rows // BLOCK_ROWS), -(-size.bytes // BLOCK_BYTES), 1)
+    own = "_block" + "_" * max(map(len, documents.columns))  # longer than any column's name
+    placed = documents.withColumn(own, F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,7 +121,7 @@ def drop_repeated_lines(documents: DataFrame, shortest: int = SHORTEST) -> DataF
                 "_block": block.astype(np.int32), "line": signed(hashes.copy()), "first": pa.array(map(min, held.values()), pa.int64()),
                 "last": pa.array(map(max, held.values()), pa.int64()), "n": pa.array(map(len, held.values()), pa.int64())})
 
-    seen = (placed.select("_block", "doc_id", "text")
+    seen = (placed.select(F.col(own).alias("_block"), "doc_id", "text")
             .mapInArrow(lines, "_block int, line long, first long, last long, n long")
             .groupBy("_block", "line").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n")))
     # By now a line has one row for each block, so even the commonest is a short group.
@@ -152,4 +155,4 @@ def drop_repeated_lines(documents: DataFrame, shortest: int = SHORTEST) -> DataF
 
     schema = StructType([StructField("text", StringType()) if f.name == "text" else f for f in documents.schema]
                         + [StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
-    return placed.groupBy("_block").cogroup(index.groupBy("_block")).applyInArrow(probe, schema)
+    return placed.groupBy(own).cogroup(index.groupBy("_block")).applyInArrow(probe, schema)

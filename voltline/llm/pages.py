@@ -1,6 +1,6 @@
 """Extract the main text of web pages by wrapper induction.
 
-Pages of one host are parsed into trees and aligned with a page of the same host by simple tree matching. Aligned nodes
+Pages of one host are parsed into trees and aligned with a typical page of the same host by simple tree matching. Aligned nodes
 whose text stays the same from page to page belong to the host's template; slots whose text varies hold content. The
 main text is the article region, or, in pages that mark none, the part of the tree that holds most of the varying text.
 """
@@ -19,6 +19,7 @@ from voltline.llm.urls import host_of
 
 GROUP_PAGES = 256  # pages of a host that are aligned together; bounds a task's memory
 FEWEST = 4  # different pages needed before unchanging text counts as template
+DEEPEST = 150  # levels of a tree; what lies deeper is taken into the element at that level
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
@@ -68,7 +69,10 @@ def marks_of(names: str) -> frozenset:
 
 
 class TreeBuilder(HTMLParser):
-    """A forgiving parser: unclosed elements end with their parent, stray end tags are ignored."""
+    """A forgiving parser: unclosed elements end with their parent, stray end tags are ignored.
+
+    Elements below the deepest level leave only their text and their breaks between blocks in the tree.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -90,7 +94,7 @@ class TreeBuilder(HTMLParser):
         hidden = any(k == "hidden" for k, _ in attrs)
         marks = marks_of(names) if names else frozenset()
         node = Node(tag, frozenset(marks | {"hidden"}) if hidden else frozenset(marks), tag in ("article", "main") or "main" in names.split())
-        self.open[-1].children.append(node)
+        self.attach(node)
         if tag not in VOID:
             self.open.append(node)
 
@@ -98,10 +102,32 @@ class TreeBuilder(HTMLParser):
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 del self.open[i:]
+                if i > DEEPEST:
+                    self.attach(Node(tag))
                 return
 
     def handle_data(self, data):
-        self.open[-1].children.append(data)
+        self.attach(data)
+
+    def attach(self, child: Node | str) -> None:
+        parent = self.open[-1]
+        if len(self.open) <= DEEPEST:
+            parent.children.append(child)
+            return
+        skipped = len(self.open) > DEEPEST + 1 and parent.skipped
+        if isinstance(child, Node):
+            if skipped:
+                child.marks |= {"hidden"}
+            elif child.tag not in INLINE:
+                self.open[DEEPEST].children.append(Node("div"))
+        elif not skipped:
+            self.open[DEEPEST].children.append(child)
+
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # a section of no known kind, which browsers read as a comment
+            return self.parse_bogus_comment(i)
 
 
 def open_wrappers(root: Node) -> None:
@@ -212,7 +238,7 @@ Aligned = list[tuple[Node, Node]]
 def template_nodes(trees: list[Node], aligned: list[Aligned]) -> list[frozenset]:
     """For each page the nodes whose text is the same in most aligned pages of the host.
 
-    A slot of the first page counts as template if at least `FEWEST` pages fill it and three quarters of them with the
+    A slot of the first tree counts as template if at least `FEWEST` pages fill it and three quarters of them with the
     same text.
     """
     slots: dict[int, dict[str, list[tuple[int, int]]]] = {}
@@ -243,7 +269,7 @@ def densest(root: Node, template: frozenset) -> Node:
 
 
 def content_slots(trees: list[Node], aligned: list[Aligned], template: frozenset) -> list[Node]:
-    """The nodes of the first page that hold the content: those that most pages mark as main, or the densest part."""
+    """The nodes of the first tree that hold the content: those that most pages mark as main, or the densest part."""
     marked = [{id(n) for n in main_regions(tree)} for tree in trees]
     votes: dict[int, int] = {}
     for regions, pairs in zip(marked, aligned):
@@ -256,11 +282,14 @@ def content_slots(trees: list[Node], aligned: list[Aligned], template: frozenset
 def extract(pages: list[str | None]) -> list[str]:
     """The main texts of pages of one host.
 
-    Repeated pages are aligned once, so copies do not pass for a template. Where unchanging nodes make up most of a
-    page's content, the pages are versions of one article rather than a template filled anew, and the nodes stay.
+    Repeated pages are aligned once, so copies do not pass for a template. All are aligned with the page whose tree is of
+    middle size, so an empty page or one of its own kind does not decide for the others. Where unchanging nodes make up most
+    of a page's content, the pages are versions of one article rather than a template filled anew, and the nodes stay.
     """
-    distinct = list(dict.fromkeys(pages))
-    trees = [parse(html) for html in distinct]
+    parsed = {html: parse(html) for html in dict.fromkeys(pages)}
+    by_size = sorted((html for html, tree in parsed.items() if tree.children), key=lambda html: (len(parsed[html].below), html))
+    distinct = list(dict.fromkeys([*by_size[len(by_size) // 2 :][:1], *parsed]))
+    trees = [parsed[html] for html in distinct]
     aligned = [align(trees[0], tree)[1] for tree in trees]
     template = template_nodes(trees, aligned)
     slots = {id(slot) for slot in content_slots(trees, aligned, template[0])}
@@ -280,8 +309,8 @@ def extract(pages: list[str | None]) -> list[str]:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of every row of a table with page_id, url and html: page_id, url, text, n_chars.
 
-    A null or empty page has an empty text, and pages without a host are taken together. Repeated rows give repeated
-    rows. Other columns are left out. Pages are ranged by host, so a host's pages lie together and a host of any size is
+    A null or empty page has an empty text, and pages without a host are taken together. Pages of any length and depth are
+    read whole. Repeated rows give repeated rows. Other columns are left out. Pages are ranged by host, so a host's pages lie together and a host of any size is
     split over many tasks; at most `GROUP_PAGES` of them are held and aligned at a time.
     """
     pages = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
