@@ -87,17 +87,17 @@ def without_near_copies(documents: list[np.ndarray], toxic: np.ndarray) -> list[
     Documents that share their three smallest hashes are compared: first their smallest hashes, then all of their terms.
     """
     kept: list[int] = []
-    alike: dict[tuple[bytes, int], list[tuple[int, set[int]]]] = {}
+    alike: dict[tuple[bytes, int], list[int]] = {}
+    common = lambda a, b: len(np.intersect1d(a, b, assume_unique=True))
     for i, (terms, label) in enumerate(zip(documents, toxic)):
-        sketch = set(terms[:SKETCH].tolist())
         others = alike.setdefault((terms[:3].tobytes(), int(label)), [])
-        for other, smallest in others:
-            if 2 * len(sketch & smallest) >= len(sketch):
-                shared = len(np.intersect1d(terms, documents[other], assume_unique=True))
+        for other in others:
+            if 2 * common(terms[:SKETCH], documents[other][:SKETCH]) >= len(terms[:SKETCH]):
+                shared = common(terms, documents[other])
                 if shared >= ALIKE * (len(terms) + len(documents[other]) - shared):
                     break
         else:
-            others.append((i, sketch))
+            others.append(i)
             kept.append(i)
     return kept
 
