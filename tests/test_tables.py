@@ -121,3 +121,16 @@ def test_as_of_matches_brute_force(spark):
     got = TB.allowed_as_of_reading(readings(spark, read_rows), changes(spark, log_rows))
     assert sorted(r.seq for r in got.collect()) == expected
     assert got.filter(F.col("key").isNull()).count() == 0
+
+
+def test_misspelt_ids_are_found_once_and_put_right(spark):
+    # Made-up ids; "a\r" is a sensor whose own key ends in a carriage return.
+    lines = spark.createDataFrame([("f", 1, " 101\r"), ("f", 2, "101"), ("f", 3, "\ufeff102"), ("f", 4, "0101"), ("f", 5, " "), ("g", 1, "a")],
+                                  "file_name string, line_no int, line string")
+    readings = spark.createDataFrame([("101",), ("102",), ("102 ",), ("102 ",), (" ",), (None,), ("a\r",)], "key string")
+    found = TB.misspelt_ids(lines, readings)
+    assert {(r.file_name, r.line_no, r.sensor_id, r.listed) for r in found.collect()} == {
+        ("f", 1, "101", True), ("f", 3, "102 ", False), ("g", 1, "a\r", False)}
+    corrected = TB.with_corrected_ids(lines, found)
+    assert corrected.filter("line_no = 1").orderBy("file_name").toPandas()["line"].tolist() == ["101\r", "a\r\r"]
+    assert corrected.count() == 6 and TB.misspelt_ids(corrected, readings).count() == 0

@@ -30,6 +30,36 @@ def lines_to_feed(lines: DataFrame) -> DataFrame:
                         strip_one_cr(F.col("line")).alias("value"))
 
 
+INVISIBLE = " \t\r\ufeff"  # space, tab, carriage return, byte-order mark
+
+
+def misspelt_ids(lines: DataFrame, readings: DataFrame) -> DataFrame:
+    """Allow-list lines whose id differs from a reporting sensor's only by invisible characters at its ends.
+
+    Of several such sensors the one with the most readings is meant, then the first in byte order. Returns file_name,
+    line_no, listed_id, sensor_id, and whether some line lists the sensor_id as it is. Readings are counted per sensor
+    before they meet the lines, so the join sees one row per sensor.
+    """
+    seen = readings.filter(F.col("key").isNotNull()).groupBy("key").agg(F.count("*").alias("n"))
+    sensors = (seen.groupBy(F.btrim("key", F.lit(INVISIBLE)).alias("bare"))
+               .agg(F.min(F.struct(-F.col("n"), "key"))["key"].alias("sensor_id")).filter("bare != ''"))
+    listed = lines.select("file_name", "line_no", strip_one_cr(F.col("line")).alias("listed_id"))
+    exact = listed.select(F.col("listed_id").alias("sensor_id"), F.lit(True).alias("listed")).distinct()
+    return (listed.withColumn("bare", F.btrim("listed_id", F.lit(INVISIBLE))).join(sensors, "bare")
+            .filter("sensor_id != listed_id").join(exact, "sensor_id", "left")
+            .select("file_name", "line_no", "listed_id", "sensor_id", F.coalesce("listed", F.lit(False)).alias("listed")))
+
+
+def with_corrected_ids(lines: DataFrame, misspelt: DataFrame) -> DataFrame:
+    """All lines, with the sensor's id in place of each misspelt one.
+
+    A line keeps its carriage return, and an id that ends in one gets another, as readers take one off.
+    """
+    new = F.concat("sensor_id", F.when(F.col("line").endswith("\r") | F.col("sensor_id").endswith("\r"), "\r").otherwise(""))
+    return (lines.join(misspelt.select("file_name", "line_no", "sensor_id"), ["file_name", "line_no"], "left")
+            .select("file_name", "line_no", F.coalesce(new, "line").alias("line")))
+
+
 def rekey_by_value(feed: DataFrame) -> DataFrame:
     """Re-key feed records by their value. A null value gets a null key."""
     return feed.withColumn("key", F.col("value"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltline.operators import tables as TB
-from voltline.plans.common import allow_file_lines, materialize, new_run, topic
+from voltline.plans.common import allow_file_lines, materialize, new_run, readings, topic
 from voltline.sources.topics import distinct_records, read_topic
 
 DEFAULT_AS_OF = dt.datetime(2026, 4, 7, 6, 0, 0, tzinfo=dt.timezone.utc)
@@ -61,6 +61,20 @@ def allow_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(TB.distinct_ids(feed), new_run(spark, "allow_table") + "/allow-table")
 
 
+def repair_allow_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow-list lines that shut a sensor out through an invisible character, with the id that was meant.
+
+    Every file is written anew with those ids put right, under ``files/file_name=...`` of the run's folder. Its parts
+    hold the lines in order.
+    """
+    run = new_run(spark, "repair_allow_files")
+    lines = allow_file_lines(spark, tables_dir).dropDuplicates(["file_name", "line_no"])
+    found = materialize(TB.misspelt_ids(lines, readings(spark, tables_dir)), f"{run}/misspelt")
+    (TB.with_corrected_ids(lines, found).repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+     .select("file_name", "line").write.partitionBy("file_name").text(f"{run}/files"))
+    return found
+
+
 def latest_allow_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed changelog as a table: latest record per key in arrival order; deletes remove."""
     return TB.latest_table(topic(spark, tables_dir, "allow_changelog"))
