@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from voltline.plans import allowlist, averages, readings, validation
+from voltline.plans.common import write_lines
 
 
 def physical_plan(df) -> str:
@@ -31,3 +32,9 @@ def test_backfill_average_has_partial_aggregation(spark, small_tables):
     plan = physical_plan(averages.hopping_average_no_drop(spark, small_tables))
     assert "partial_avg" in plan and "Generate explode" in plan
     assert plan.index("partial_avg") > plan.index("Exchange hashpartitioning(key")
+
+
+def test_logs_are_compressed(spark, scratch_dir):
+    write_lines(spark.createDataFrame([("one",), ("two",)], "line string"), f"{scratch_dir}/log")
+    assert all(name.endswith(".txt.gz") for name in spark.read.text(f"{scratch_dir}/log").inputFiles())
+    assert sorted(r.value for r in spark.read.text(f"{scratch_dir}/log").collect()) == ["one", "two"]
