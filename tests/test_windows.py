@@ -117,6 +117,20 @@ def test_no_grace_matches_brute_force_across_buckets(spark):
         assert got_drops == drops
 
 
+def test_averages_go_on_from_saved_sums(spark):
+    rows = sorted(set(random_rows(4)))
+    timed = W.with_stream_time(readings(spark, rows).select("part_id", "seq", "ts", "key", "temperature"), 8)
+    whole = W.running_averages(timed, 8, offsets_per_bucket=8)
+    # Partition 0 comes before the others in the order of arrival, so its sums are what the rest starts from.
+    saved = (whole.filter("part_id = 0").groupBy("key", "window_start_ms")
+             .agg(F.sum("temperature").alias("sum"), F.count("*").alias("count")))
+    rest = W.running_averages(timed.filter("part_id > 0"), 8, saved, offsets_per_bucket=8)
+    record = ["part_id", "seq", "window_start_ms", F.round("average", 9)]
+    expected = whole.filter("part_id > 0").select(*record)
+    assert rest.count() == expected.count() > 0
+    assert rest.select(*record).exceptAll(expected).isEmpty()
+
+
 def test_counted_and_dropped_make_up_the_assignments(spark):
     df = readings(spark, random_rows(3))
     pairs = W.counted_and_late(df, offsets_per_bucket=16)
