@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+from pyspark.sql import functions as F
+
 from voltline.__main__ import jobs
 from voltline.config import _bytes, partition_count
 
@@ -23,6 +27,17 @@ def test_partitions_stay_bounded_whatever_the_shuffle_setting(spark):
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 
+def test_files_count_by_the_room_of_their_rows(spark, scratch_dir):
+    spark.range(200_000).select("id", (F.col("id") % 7).cast("string").alias("key")).write.parquet(f"{scratch_dir}/rows")
+    rows = spark.read.parquet(f"{scratch_dir}/rows")
+    stored = sum(path.stat().st_size for path in Path(scratch_dir, "rows").glob("*.parquet"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    try:
+        assert partition_count(rows) >= 4 * stored / 10240
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
 def test_every_job_is_runnable_by_name():
     names = jobs()
     assert {"read_readings", "hopping_average", "allowed_readings_asof", "publish_readings"} <= set(names)
