@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from voltline.plans import allowlist, averages, readings, validation
-from voltline.plans.common import write_lines
+from voltline.plans.common import readings as distinct_readings, write_lines
 
 
 def physical_plan(df) -> str:
@@ -38,3 +38,14 @@ def test_logs_are_compressed(spark, scratch_dir):
     write_lines(spark.createDataFrame([("one",), ("two",)], "line string"), f"{scratch_dir}/log")
     assert all(name.endswith(".txt.gz") for name in spark.read.text(f"{scratch_dir}/log").inputFiles())
     assert sorted(r.value for r in spark.read.text(f"{scratch_dir}/log").collect()) == ["one", "two"]
+
+
+def test_records_of_a_large_topic_are_dealt_out_before_copies_are_removed(spark, mid_tables):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    try:
+        rows = distinct_readings(spark, mid_tables)
+        plan = physical_plan(rows)
+        assert plan.index("HashAggregate") < plan.index("REPARTITION_BY_NUM") and plan.count("HashAggregate") == 2
+        assert plan.rindex("HashAggregate") < plan.index("REPARTITION_BY_NUM")  # none where the topic is read
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
