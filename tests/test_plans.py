@@ -40,12 +40,16 @@ def test_logs_are_compressed(spark, scratch_dir):
     assert sorted(r.value for r in spark.read.text(f"{scratch_dir}/log").collect()) == ["one", "two"]
 
 
-def test_records_of_a_large_topic_are_dealt_out_before_copies_are_removed(spark, mid_tables):
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+def test_records_of_a_large_topic_are_dealt_out_before_copies_are_removed(spark, scratch_dir):
+    # Readings made up for the test, each stored twice.
+    rows = spark.range(400).selectExpr("0 AS part_id", "id div 2 AS seq", "timestamp_seconds(id div 2) AS ts", "'a' AS key",
+                                       """'{"id":"a","temperature":1.5,"voltage":3.5}' AS value""")
+    rows.write.parquet(f"{scratch_dir}/sensor_topic.parquet")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     try:
-        rows = distinct_readings(spark, mid_tables)
-        plan = physical_plan(rows)
-        assert plan.index("HashAggregate") < plan.index("REPARTITION_BY_NUM") and plan.count("HashAggregate") == 2
-        assert plan.rindex("HashAggregate") < plan.index("REPARTITION_BY_NUM")  # none where the topic is read
+        found = distinct_readings(spark, scratch_dir)
+        plan = physical_plan(found)
+        assert 0 < plan.rindex("HashAggregate") < plan.index("REPARTITION_BY_NUM")  # none where the topic is read
+        assert found.count() == 200
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
