@@ -154,3 +154,11 @@ def test_text_around_or_after_the_object_is_malformed(spark):
     average = '{"average":1.5,"start":0,"end":300000}'
     rows = spark.createDataFrame([(average,), (average + " x",), (average + "," + average,)], "value string")
     assert [r.good for r in C.decode_averages(rows).collect()] == [True, False, False]
+
+
+def test_each_number_is_converted_once(spark):
+    rows = C.good_readings(C.decode_readings(topic_rows(spark, ['{"id":"a","temperature":"1.5","voltage":3}'])))
+    warm = rows.filter((F.col("temperature") > 1) & (F.col("temperature") < 2))
+    plan = warm._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("NaN|Infinity") == 2
+    assert [(r.temperature, r.voltage) for r in warm.collect()] == [(1.5, 3.0)]
