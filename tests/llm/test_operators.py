@@ -221,6 +221,35 @@ def test_language_model_sums_to_one_and_counts_exactly(spark):
     assert all(found[i].score > found[i].base_score for i in range(100, 160))
 
 
+def test_language_model_uses_every_sequence_however_rare(spark):
+    rows = ODD + [(i, prose(i % 7, 5) + " " + prose(i, 30)) for i in range(100, 130)]
+    scored = language_model.score_texts(documents(spark, rows), F.col("doc_id") % 3 != 0, new_run(spark, "test")).collect()
+    framed = lambda text: ["<s>", "<s>", *(text or "").encode().lower().split(), "</s>"]
+    seen = Counter(tuple(words[k - n + 1 : k + 1]) for i, text in rows if i % 3 for words in [framed(text)]
+                   for k in range(2, len(words)) for n in (1, 2, 3))
+    size = sum(n for s, n in seen.items() if len(s) == 1) + sum(len(s) == 1 for s in seen) + 1
+
+    followers, often = {}, Counter((len(s), n) for s, n in seen.items())
+    for s, n in seen.items():
+        followers.setdefault(s[:-1], []).append(n)
+
+    def probability(*sequence):
+        if len(sequence) == 1:
+            return (seen[sequence] + 1) / size
+        after, shorter = followers.get(sequence[:-1]), probability(*sequence[1:])
+        once, twice = often[len(sequence), 1], often[len(sequence), 2]
+        off = (once + 1) / (once + 2 * twice + 2)
+        return (max(seen[sequence] - off, 0) + off * len(after) * shorter) / sum(after) if after else shorter
+
+    expected = sorted((i, sum(np.log10(probability(*words[k - 2 : k + 1])) for k in range(2, len(words))))
+                      for i, text in rows for words in [framed(text)])
+    assert [i for i, _ in expected] == sorted(r.doc_id for r in scored)
+    assert sorted((r.doc_id, r.score) for r in scored) == [(i, pytest.approx(score)) for i, score in expected]
+    vocabulary = [s[0] for s in seen if len(s) == 1] + ["never seen"]
+    for state in [s for s in followers if len(s) == 2][:50]:
+        assert sum(probability(*state, word) for word in vocabulary) == pytest.approx(1)
+
+
 
 def test_near_duplicates_of_an_empty_table_or_without_links(spark):
     assert near_duplicates.group_near_duplicates(documents(spark, []), new_run(spark, "test")).count() == 0
