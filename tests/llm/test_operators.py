@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -255,3 +256,10 @@ def test_near_duplicates_of_an_empty_table_or_without_links(spark):
     assert near_duplicates.group_near_duplicates(documents(spark, []), new_run(spark, "test")).count() == 0
     found = near_duplicates.group_near_duplicates(documents(spark, [(7, None), (8, prose(1, 50)), (9, prose(2, 50))]), new_run(spark, "test"))
     assert {(r.doc_id, r.component_id) for r in found.collect()} == {(7, 7), (8, 8), (9, 9)}
+
+
+def test_filter_of_ids_loses_none_and_stops_nearly_all_others(spark):
+    wanted = near_duplicates.id_filter(spark.range(-500, 500))
+    ids = pa.record_batch({"id": pa.array([*range(-500, 10_000), None], pa.int64())})
+    passed = near_duplicates.passing(ids, "id", wanted)["id"].to_pylist()
+    assert passed[:1000] == list(range(-500, 500)) and len(passed) < 1020

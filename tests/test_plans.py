@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from voltline.plans import allowlist, averages, readings, validation
-from voltline.plans.common import readings as distinct_readings, write_lines
+from voltline.plans.common import materialize, readings as distinct_readings, write_lines
 
 
 def physical_plan(df) -> str:
@@ -53,3 +55,17 @@ def test_records_of_a_large_topic_are_dealt_out_before_copies_are_removed(spark,
         assert found.count() == 200
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def test_written_tables_leave_no_shuffle_files(spark, scratch_dir):
+    def shuffled() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    before = shuffled()
+    written = materialize(spark.range(1000).repartition(4, "id"), f"{scratch_dir}/rows")
+    end = time.monotonic() + 20  # files are removed in the background
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert written.count() == 1000
