@@ -263,3 +263,15 @@ def test_filter_of_ids_loses_none_and_stops_nearly_all_others(spark):
     ids = pa.record_batch({"id": pa.array([*range(-500, 10_000), None], pa.int64())})
     passed = near_duplicates.passing(ids, "id", wanted)["id"].to_pylist()
     assert passed[:1000] == list(range(-500, 500)) and len(passed) < 1020
+
+
+def test_memory_of_training_is_given_back():
+    def resident() -> int:
+        with open("/proc/self/statm") as sizes:
+            return int(sizes.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    arrays = [np.ones(1000) for _ in range(30_000)]  # 240 MB in small parts
+    last, full = arrays.pop(), resident()
+    del arrays
+    toxicity.return_memory()
+    assert full - resident() > 150_000_000 and last.all()
